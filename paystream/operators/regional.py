@@ -19,7 +19,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystream.functions.columns import safe_rate, window_start_from_ms
+from paystream.functions.columns import ntz_to_ms, safe_rate, window_start_from_ms
 
 REGION_WINDOW_MS = 5 * 60 * 1000
 REGION_KEYS = ["region", "window_start"]
@@ -64,6 +64,36 @@ class BandConfig:
         return NormalDist().inv_cdf(0.5 + self.confidence_percentage / 200.0)
 
 
+# Landing status to regional event type.
+STATUS_EVENT_TYPES = {
+    "DECLINED": "payment_failed",
+    "APPROVED": "payment_succeeded",
+    "PENDING": "payment_pending",
+}
+
+
+def landing_to_events(payments: DataFrame) -> DataFrame:
+    """Reshape landed payments into regional events, one per row.
+
+    The region is the payment's country as written; the event type comes
+    from the exact status text (anything else is NULL); event_time is the
+    UTC event_ts in epoch milliseconds. A narrow projection, so the scan
+    reads only the six columns it needs.
+    """
+    status = F.col("status")
+    event_type = F.lit(None).cast("string")
+    for code, kind in reversed(list(STATUS_EVENT_TYPES.items())):
+        event_type = F.when(status == F.lit(code), F.lit(kind)).otherwise(event_type)
+    return payments.select(
+        "event_id",
+        event_type.alias("event_type"),
+        "user_id",
+        F.col("country").alias("region"),
+        "amount",
+        ntz_to_ms(F.col("event_ts")).alias("event_time"),
+    )
+
+
 def payment_window(events: DataFrame, size_ms: int = REGION_WINDOW_MS) -> DataFrame:
     """Count events, failures and revenue per region and tumbling window.
 

@@ -215,3 +215,4 @@ WHERE event_ts >= TIMESTAMP '2026-03-02 14:00:00' AND event_ts < TIMESTAMP '2026
 """
 
 LANDING_TABLE_SQL = "SELECT * FROM payments"
+

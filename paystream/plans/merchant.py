@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from paystream.functions.columns import decline_reason_code, window_start_ntz
 from paystream.operators import alerts as A
 from paystream.operators import merchant as M
+from paystream.plans.ingest import COPY_INTO_SQL, LandingZone, load_staged
 from paystream.plans.tables import read_table
+from paystream.session import run_dir, utc_now
+from paystream.sources import landing as L
+from paystream.sources.alert_store import ExplanationStore, GeoAlertTable
+from paystream.sources.sinks import read_alert_json, write_alert_json
 
 # Default time of the "recent alerts" dashboard tile.
 DEFAULT_AS_OF = datetime(2026, 3, 2, 14, 12, 0)
@@ -158,6 +163,92 @@ def merchant_decline_reason_counts(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def materialize_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append template explanations of new (window, merchant) pairs to a copy
+    of the explanation store, run the append a second time (which must add
+    nothing), and return the store afterwards."""
+    root = run_dir(spark, "explanations")
+    store = ExplanationStore(spark, f"{root}/store")
+    store.seed(read_table(spark, tables_dir, "alert_store"))
+    alerts = _chain(spark, tables_dir).alerts
+    store.append_alerts(alerts, A.TEMPLATE_VERSION, utc_now(), f"{root}/batch-1")
+    _expect_nothing(store.append_alerts(alerts, A.TEMPLATE_VERSION, utc_now(), f"{root}/batch-2"), "explanation store")
+    return store.read()
+
+
+def alert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the explained alerts as JSON-lines files in a new folder and
+    return the folder read back with the alert types."""
+    path = f"{run_dir(spark, 'alert-sink')}/alerts"
+    write_alert_json(_chain(spark, tables_dir).alerts, path)
+    return read_alert_json(spark, path)
+
+
+def merchant_alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole merchant chain over the landing table, with its window and
+    signal-vector tables written, and explanations appended to a copy of the
+    store for alerts not stored before. Returns the appended alerts; a
+    second append over the same alerts must add nothing."""
+    root = run_dir(spark, "merchant-backfill")
+    payments = read_table(spark, tables_dir, "payments")
+    windows_path = f"{root}/merchant_windows"
+    M.merchant_windows(payments).write.mode("overwrite").parquet(windows_path)
+    windows = spark.read.parquet(windows_path)
+    scores = M.zscore_signals(M.trailing_baseline(windows))
+    outliers = M.percentile_outliers(payments, M.amount_thresholds(payments))
+    vector_path = f"{root}/signal_vector"
+    M.signal_vector(scores, M.geo_velocity(payments), outliers).write.mode("overwrite").parquet(vector_path)
+    alerts = A.anomaly_explained(M.classify_signals(spark.read.parquet(vector_path)))
+    store = ExplanationStore(spark, f"{root}/store")
+    store.seed(read_table(spark, tables_dir, "alert_store"))
+    added = store.append_alerts(alerts, A.TEMPLATE_VERSION, utc_now(), f"{root}/batch-1")
+    _expect_nothing(store.append_alerts(alerts, A.TEMPLATE_VERSION, utc_now(), f"{root}/batch-2"), "explanation store")
+    return added.select(*A.ALERT_COLUMNS)
+
+
+def geo_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each impossible-travel payment once, with the step-up action,
+    in a new alert table; a rerun over the same payments must add nothing."""
+    root = run_dir(spark, "geo-alerts")
+    table = GeoAlertTable(spark, f"{root}/table")
+    flagged = A.geo_alerts(M.geo_velocity(read_table(spark, tables_dir, "payments")))
+    table.append_new(flagged, f"{root}/batch-1")
+    _expect_nothing(table.append_new(flagged, f"{root}/batch-2"), "geo alert table")
+    return table.read()
+
+
+def staged_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged files to stored explanations: load the files into a new
+    landing table, run the merchant chain over the landed rows only, and
+    append explanations of alerts whose pair is not in the store. Returns
+    the appended alerts. A second run over the same files must load and
+    append nothing."""
+    root = run_dir(spark, "staged-to-alerts")
+    zone = LandingZone(f"{root}/zone")
+    staged = read_table(spark, tables_dir, "staged_files")
+    store = ExplanationStore(spark, f"{root}/store")
+    store.seed(read_table(spark, tables_dir, "alert_store"))
+
+    def run(tag: str) -> tuple[int, DataFrame]:
+        loaded = load_staged(spark, staged, zone, tag)
+        landed = L.read_landing(spark, zone.landing)
+        alerts = merchant_chain(landed).alerts
+        return loaded, store.append_alerts(alerts, A.TEMPLATE_VERSION, utc_now(), f"{root}/alerts-{tag}")
+
+    _, added = run("run-1")
+    loaded_again, added_again = run("run-2")
+    if loaded_again:
+        raise RuntimeError(f"second load over the same files added {loaded_again} rows")
+    _expect_nothing(added_again, "explanation store")
+    return added.select(*A.ALERT_COLUMNS)
+
+
+def _expect_nothing(appended: DataFrame, table: str) -> None:
+    n = appended.count()
+    if n:
+        raise RuntimeError(f"rerun appended {n} rows to the {table}")
+
+
 # Reference SQL (DuckDB dialect) stating what the merchant jobs return, used
 # by the tests to check the DataFrame code against an independent engine.
 MERCHANT_WINDOWS_SQL = """
@@ -345,3 +436,18 @@ SELECT merchant_id, date_trunc('minute', event_ts) AS window_start,
   COUNT(*)::BIGINT AS declined
 FROM payments WHERE status = 'DECLINED' GROUP BY ALL
 """
+
+ALERT_SINK_SQL = ANOMALY_EXPLAINED_SQL
+
+MERCHANT_ALERT_BACKFILL_SQL = UNEXPLAINED_ANOMALIES_SQL
+
+GEO_VELOCITY_ALERTS_SQL = f"""
+SELECT *, 'step_up_auth' AS recommended_action FROM ({GEO_VELOCITY_SQL}) g
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_ts, prev_event_ts, prev_city NULLS FIRST,
+                           distance_km, speed_kmh, user_id, merchant_id, city NULLS FIRST) = 1
+"""
+
+STAGED_TO_ALERTS_SQL = f"""
+WITH payments AS ({COPY_INTO_SQL})
+SELECT * FROM ({UNEXPLAINED_ANOMALIES_SQL}) u
+"""

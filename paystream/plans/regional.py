@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paystream.operators import regional as R
 from paystream.plans.tables import read_table
+from paystream.session import run_dir
 from paystream.sources import topic
 
 
@@ -120,6 +121,45 @@ def regional_sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("anomaly_explanations")
 
 
+def landing_regional_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed payments reshaped into regional events."""
+    return R.landing_to_events(read_table(spark, tables_dir, "payments"))
+
+
+def landing_regional_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5-minute regional windows over the landing table's events."""
+    return R.payment_window(landing_regional_events(spark, tables_dir))
+
+
+def regional_backfill(spark: SparkSession, tables_dir: str, root: str | None = None, band: R.BandConfig | None = None) -> DataFrame:
+    """The whole regional chain over the topic history, written as tables.
+
+    Undecodable records go to a quarantine table; windows, scores,
+    explanations and action JSON are each written to their own table under
+    ``root`` (a new folder of the shared folder by default), replacing what
+    an earlier run wrote there. The windows table is written once and every
+    later table reads it, so the topic is decoded and grouped once. Returns
+    the anomalous windows with their explanation and action.
+    """
+    root = root or run_dir(spark, "regional-backfill")
+    records = read_table(spark, tables_dir, "topic_records")
+    unique = topic.first_readable(records)
+    topic.undecodable_records(unique).write.mode("overwrite").parquet(f"{root}/quarantine")
+    R.payment_window(topic.decode_events(unique)).write.mode("overwrite").parquet(f"{root}/windows")
+    windows = spark.read.parquet(f"{root}/windows")
+    R.payment_anomalies(windows, band).write.mode("overwrite").parquet(f"{root}/anomalies")
+    R.multi_metric_anomalies(windows, band).write.mode("overwrite").parquet(f"{root}/scores")
+    anomalies = spark.read.parquet(f"{root}/anomalies")
+    actions = R.recovery_actions(spark.read.parquet(f"{root}/scores"))
+    R.anomaly_explanations(anomalies).write.mode("overwrite").parquet(f"{root}/explanations")
+    R.action_json(actions).write.mode("overwrite").parquet(f"{root}/actions")
+    explanations = spark.read.parquet(f"{root}/explanations")
+    same = explanations["region"].eqNullSafe(actions["region"]) & (explanations["window_start"] == actions["window_start"])
+    return explanations.join(actions, same, "left").select(
+        explanations["region"], explanations["window_start"], "total_events", "failures", "explanation", "action"
+    )
+
+
 # Reference SQL (DuckDB dialect) stating what the regional jobs return, used
 # by the tests to check the DataFrame code against an independent engine.
 # Each statement reads the raw tables registered as views under their names.
@@ -225,3 +265,25 @@ SELECT topic, "partition", "offset",
        min(record_ts) AS record_ts
 FROM (SELECT * FROM topic_records) GROUP BY ALL
 """
+
+TO_REGIONAL_EVENTS_SQL = """
+SELECT event_id,
+       CASE status WHEN 'DECLINED' THEN 'payment_failed' WHEN 'APPROVED' THEN 'payment_succeeded'
+                   WHEN 'PENDING' THEN 'payment_pending' END AS event_type,
+       user_id, country AS region, amount, epoch_ms(event_ts) AS event_time
+FROM payments
+"""
+
+REGIONAL_WINDOWS_FROM_LANDING_SQL = f"""
+SELECT region, make_timestamp((event_time // 300000) * 300000 * 1000) AS window_start,
+       COUNT(*)::BIGINT AS total_events,
+       (COUNT(*) FILTER (WHERE event_type = 'payment_failed'))::BIGINT AS failures,
+       SUM(amount)::DECIMAL(22,2) AS total_revenue
+FROM ({TO_REGIONAL_EVENTS_SQL}) e GROUP BY ALL
+"""
+
+REGIONAL_ALERT_BACKFILL_SQL = f"""
+SELECT e.region, e.window_start, e.total_events, e.failures, e.explanation, a.action
+FROM ({ANOMALY_EXPLANATIONS_SQL}) e
+LEFT JOIN ({RECOVERY_ACTIONS_SQL}) a ON e.region IS NOT DISTINCT FROM a.region AND e.window_start = a.window_start
+"""

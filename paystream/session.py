@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +53,8 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named parquet table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def utc_now() -> datetime:
+    """The current UTC wall time, to the second, without zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paystream.session import utc_now
 from paystream.sources import staged as S
 
 LANDING_SCHEMA = T.StructType(
@@ -151,7 +152,7 @@ def copy_into(
     time for the whole run, and refused records to the reject table with
     their reasons. The log is written last.
     """
-    stamp = loaded_at or datetime.utcnow().replace(microsecond=0)
+    stamp = loaded_at or utc_now()
     log = read_or_empty(spark, log_path, LOAD_LOG_SCHEMA)
     files = S.unique_files(staged).join(log.select("file_name"), "file_name", "left_anti")
     parsed = S.with_reasons(S.parse_files(files))
