@@ -279,12 +279,17 @@ def consecutive_hops(payments: DataFrame, bucket: str = "hour") -> DataFrame:
 
 
 def geo_velocity(payments: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0, bucket: str = "hour") -> DataFrame:
-    """Impossible travel: hops of at least ``min_km`` faster than ``max_kmh``.
+    """Impossible travel: hops of at least ``min_km`` faster than ``max_kmh``."""
+    return flag_hops(consecutive_hops(payments, bucket), min_km, max_kmh)
+
+
+def flag_hops(hops: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0) -> DataFrame:
+    """Keep the hops of at least ``min_km`` faster than ``max_kmh``.
 
     Distance is haversine on a 6371 km sphere; elapsed time is floored at
-    one second, so equal timestamps count as one second apart.
+    one second, so equal timestamps count as one second apart. ``hops``
+    holds each point with its predecessor's ``prev_*`` columns.
     """
-    hops = consecutive_hops(payments, bucket)
     seconds = F.greatest(
         (ntz_to_micros(F.col("event_ts")) - ntz_to_micros(F.col("prev_event_ts"))).cast("double") / F.lit(1e6),
         F.lit(1.0),
