@@ -27,9 +27,11 @@ class ArrivalReplay:
         self.schema = rows.schema
         staged = f"{self.root}/staged"
         key = order.cast("double")
-        cuts = rows.select(key.alias("_k")).where(F.col("_k").isNotNull()).approxQuantile(
-            "_k", [i / slices for i in range(1, slices)], 1e-4
-        )
+        cuts = []
+        if slices > 1:
+            cuts = rows.select(key.alias("_k")).where(F.col("_k").isNotNull()).approxQuantile(
+                "_k", [i / slices for i in range(1, slices)], 1e-4
+            )
         slice_of = F.lit(len(cuts))
         for i, cut in reversed(list(enumerate(cuts))):
             slice_of = F.when(key <= F.lit(cut), F.lit(i)).otherwise(slice_of)
