@@ -16,6 +16,8 @@ from paystream.plans.tables import read_table
 from paystream.session import run_dir
 from paystream.operators import merchant as M
 from paystream.sources.alert_store import ExplanationStore
+from paystream.sources import landing as L
+from paystream.streaming import ingest as IS
 from paystream.streaming import merchant as MS
 from paystream.streaming import regional as RS
 from paystream.streaming.replay import ArrivalReplay
@@ -126,3 +128,39 @@ def stream_explained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_alert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MS.read_sink(spark, merchant_streams(spark, tables_dir), "alert_json")
+
+
+def incremental_load(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
+    """Stage the file listings in staged_at order, a slice at a time, and
+    load each slice's new files with a restarted incremental load; a last
+    run with nothing new must add nothing. Returns the landing rows."""
+    root = run_dir(spark, "incremental-load")
+    staged = read_table(spark, tables_dir, "staged_files")
+    replay = ArrivalReplay(spark, staged, F.unix_micros(F.col("staged_at").cast("timestamp")), f"{root}/stage", slices)
+    load = IS.IncrementalLoad(f"{root}/load")
+    for i in range(replay.slices):
+        replay.append(i)
+        load.run(spark, IS.staged_listings(spark, replay.source))
+    before = load.landed(spark).count()
+    load.run(spark, IS.staged_listings(spark, replay.source))
+    after = load.landed(spark).count()
+    if after != before:
+        raise RuntimeError(f"a run without new files added {after - before} rows")
+    return load.landed(spark)
+
+
+def append_only_changes(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
+    """Append the landing table in ingested_at order, a slice at a time.
+    Consumer ``monitor`` reads after every slice, consumer ``audit`` only at
+    the end; returns what ``monitor`` received. Both receive every row as
+    often as it occurs in the table."""
+    root = run_dir(spark, "changes")
+    payments = read_table(spark, tables_dir, "payments")
+    replay = ArrivalReplay(spark, L.as_landing(payments), F.unix_micros(F.col("ingested_at").cast("timestamp")), f"{root}/table", slices)
+    feed = IS.ChangeFeed(spark, replay.source, f"{root}/consumers")
+    for i in range(replay.slices):
+        replay.append(i)
+        feed.read("monitor")
+    feed.read("audit")
+    feed.read("monitor")
+    return feed.delivered("monitor")
