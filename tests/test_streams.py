@@ -139,3 +139,19 @@ def test_merchant_restarts_lose_only_reported_late_rows(spark, sf01, merchant_ma
     same(MS.read_sink(spark, f, "outliers"), MP.merchant_amount_outliers(spark, sf01))
     alerts = MS.read_sink(spark, f, "alerts")
     assert alerts.groupBy("merchant_id", "window_start").count().where(F.col("count") > 1).count() == 0
+
+
+def test_incremental_load_lands_what_one_bulk_load_lands(spark, odd):
+    from paystream.plans import ingest as IP
+    from paystream.sources.landing import LANDING_COLUMNS
+
+    cols = [c for c in LANDING_COLUMNS if c != "ingested_at"]
+    landed = S.incremental_load(spark, odd, slices=3)
+    assert landed.where(F.col("ingested_at").isNull()).count() == 0
+    same(landed.select(*cols), IP.staged_copy_into(spark, odd).select(*cols))
+
+
+def test_change_feed_delivers_every_row_once_per_consumer(spark, odd):
+    payments = spark.read.parquet(f"{odd}/payments.parquet")
+    delivered = S.append_only_changes(spark, odd, slices=3)
+    same(delivered, payments.select(*delivered.columns))
