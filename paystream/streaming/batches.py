@@ -59,12 +59,15 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 class VersionedState:
     """A state table with one version per batch id. Batch ``n`` reads the
     latest version below ``n`` and writes version ``n``, so a replay of
-    batch ``n`` starts from the same state again."""
+    batch ``n`` starts from the same state again. Versions older than the
+    previous batch are dropped once the same process has written a newer
+    one; versions left by earlier processes are kept."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._written: set[int] = set()
 
     def before(self, batch_id: int) -> DataFrame:
         earlier = [v for v in _versions(self.spark, self.path) if v < batch_id]
@@ -74,9 +77,12 @@ class VersionedState:
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        for v in _versions(self.spark, self.path):
+        self._written.add(batch_id)
+        # Versions this process wrote and no later batch can need again.
+        for v in sorted(self._written):
             if v < batch_id - 1:
                 self._drop(v)
+                self._written.discard(v)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={batch_id}")
 
     def _drop(self, version: int) -> None:
