@@ -145,9 +145,14 @@ SELECT file_name, file_format, record_index, corrupt,
 FROM recs
 """
 
-_STAGED_TYPED_SELECT = """
+# ISO-8601 text as UTC wall time whatever the session zone: text without an
+# offset is taken as UTC.
+_UTC_TS = """timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(trim(event_ts), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$')
+  THEN trim(event_ts) ELSE trim(event_ts) || '+00:00' END AS TIMESTAMPTZ))"""
+
+_STAGED_TYPED_SELECT = f"""
 SELECT file_name, event_id,
-  CAST(TRY_CAST(trim(event_ts) AS TIMESTAMPTZ) AS TIMESTAMP) AS event_ts,
+  {_UTC_TS} AS event_ts,
   user_id, merchant_id, merchant_category, TRY_CAST(trim(amount) AS DECIMAL(12,2)) AS amount,
   currency, country, city, TRY_CAST(lat AS DOUBLE) AS lat, TRY_CAST(lon AS DOUBLE) AS lon,
   payment_method, status, decline_reason
@@ -164,7 +169,7 @@ SELECT x.*, CASE
   ELSE list_sort(list_filter([
     CASE WHEN event_id IS NULL THEN 'missing_event_id' END,
     CASE WHEN event_ts IS NULL THEN 'missing_event_ts' END,
-    CASE WHEN event_ts IS NOT NULL AND TRY_CAST(trim(event_ts) AS TIMESTAMPTZ) IS NULL THEN 'bad_event_ts' END,
+    CASE WHEN event_ts IS NOT NULL AND {_UTC_TS} IS NULL THEN 'bad_event_ts' END,
     CASE WHEN user_id IS NULL THEN 'missing_user_id' END,
     CASE WHEN merchant_id IS NULL THEN 'missing_merchant_id' END,
     CASE WHEN amount IS NULL THEN 'missing_amount' END,
