@@ -12,18 +12,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH = "batch_id"
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a query over every input available now, then stop. The
-    checkpoint records what was read, so the next run resumes after it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Run a query with its checkpoint.
+
+    Without ``every`` the query reads every input available now and stops;
+    the checkpoint records what was read, so the next run resumes after it.
+    With ``every`` (for example ``"1 minute"``) the query keeps running,
+    starting a micro-batch at that interval, and is returned.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
+    return None
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

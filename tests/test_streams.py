@@ -155,3 +155,19 @@ def test_change_feed_delivers_every_row_once_per_consumer(spark, odd):
     payments = spark.read.parquet(f"{odd}/payments.parquet")
     delivered = S.append_only_changes(spark, odd, slices=3)
     same(delivered, payments.select(*delivered.columns))
+
+
+def test_live_trigger_keeps_the_query_running(spark, odd, tmp_path):
+    from paystream.streaming.replay import ArrivalReplay
+
+    records = spark.read.parquet(f"{odd}/topic_records.parquet")
+    replay = ArrivalReplay(spark, records, F.unix_micros("record_ts"), str(tmp_path / "replay"), 1)
+    replay.append(0)
+    folders = RS.RegionalStreamFolders(str(tmp_path / "streams"))
+    before = {q.id for q in spark.streams.active}
+    RS.decode_stream(spark, replay.stream(), folders, every="1 second")
+    started = [q for q in spark.streams.active if q.id not in before]
+    assert len(started) == 1
+    started[0].processAllAvailable()
+    started[0].stop()
+    same(RS.read_sink(spark, folders, "events"), RP.decoded_topic_events(spark, odd))
