@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paystream.operators.freshness import ingest_delay_profile
 from paystream.plans.tables import read_table
 from paystream.session import run_dir
 from paystream.sources import landing as L
@@ -101,6 +102,12 @@ def deduplicated_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def ingest_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event hour, how many payments land later than the watermark
+    delay, 5 minutes and 1 hour."""
+    return ingest_delay_profile(read_table(spark, tables_dir, "payments"))
+
+
 def landing_reject_table(spark: SparkSession, zone_root: str) -> DataFrame:
     return spark.read.parquet(LandingZone(zone_root).rejects)
 
@@ -221,3 +228,13 @@ WHERE event_ts >= TIMESTAMP '2026-03-02 14:00:00' AND event_ts < TIMESTAMP '2026
 
 LANDING_TABLE_SQL = "SELECT * FROM payments"
 
+
+INGEST_DELAY_PROFILE_SQL = """
+WITH d AS (SELECT date_trunc('hour', event_ts) AS event_hour, epoch_us(ingested_at) - epoch_us(event_ts) AS delay FROM payments)
+SELECT event_hour, COUNT(*)::BIGINT AS payments, COUNT(delay)::BIGINT AS with_ingest_time,
+       (COUNT(*) FILTER (WHERE delay > 10000000))::BIGINT AS late_10s,
+       (COUNT(*) FILTER (WHERE delay > 300000000))::BIGINT AS late_300s,
+       (COUNT(*) FILTER (WHERE delay > 3600000000))::BIGINT AS late_3600s,
+       max(delay) / 1e6 AS max_delay_seconds
+FROM d GROUP BY ALL
+"""

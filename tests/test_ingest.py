@@ -5,6 +5,7 @@ from paystream.plans import ingest as P
 from tests.conftest import assert_same_rows
 
 CASES = [
+    (P.ingest_delays, P.INGEST_DELAY_PROFILE_SQL),
     (P.staged_array_records, P.READ_JSON_ARRAY_SQL),
     (P.staged_line_records, P.READ_JSON_LINES_SQL),
     (P.staged_typed_records, P.TYPED_PROJECTION_SQL),
