@@ -115,12 +115,6 @@ def store_rows(alerts: DataFrame, version: str, explained_at: datetime) -> DataF
     )
 
 
-def new_store_rows(alerts: DataFrame, store: DataFrame, version: str, explained_at: datetime) -> DataFrame:
-    """Store rows for alerts whose pair is new; each new pair once."""
-    fresh = unexplained(alerts, store).dropDuplicates(ALERT_KEYS)
-    return store_rows(fresh, version, explained_at)
-
-
 def explanation_budget(new_alerts: DataFrame, store: DataFrame, max_per_hour: int, version: str) -> DataFrame:
     """Decide which new alerts get the costly explainer.
 

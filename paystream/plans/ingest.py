@@ -108,14 +108,6 @@ def ingest_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_delay_profile(read_table(spark, tables_dir, "payments"))
 
 
-def landing_reject_table(spark: SparkSession, zone_root: str) -> DataFrame:
-    return spark.read.parquet(LandingZone(zone_root).rejects)
-
-
-def landed_rows(spark: SparkSession, zone_root: str) -> DataFrame:
-    return L.read_landing(spark, LandingZone(zone_root).landing).select(*L.LANDING_COLUMNS)
-
-
 # Reference SQL (DuckDB dialect) stating what the staged-file readers
 # return, used by the tests to check the DataFrame code independently.
 _STAGED_RAW_SQL = """

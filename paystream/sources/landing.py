@@ -9,7 +9,6 @@ add nothing.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -177,10 +176,3 @@ def copy_into(
 
 def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
     return read_or_empty(spark, landing_path, LANDING_SCHEMA)
-
-
-def local_folder(path: str) -> str:
-    """Create a local folder when the path has no file-system scheme."""
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path

@@ -52,3 +52,24 @@ def test_regional_backfill_rerun_replaces_tables(spark, sf01, tmp_path):
     quarantined = spark.read.parquet(f"{root}/quarantine").count()
     assert quarantined > 0
     assert spark.read.parquet(f"{root}/actions").where(F.col("action_json").isNull()).count() == 0
+
+
+def test_caller_explainer_replaces_only_the_summary(spark, sf01):
+    alerts = P.merchant_alerts_explained(spark, sf01)
+
+    def explainer(rec):
+        if rec["primary_signal"] == "geo_velocity":
+            raise ValueError("made-up failure for the test")
+        return f"{rec['merchant_id']} flagged for {rec['primary_signal']}"
+
+    out = A.with_explainer(alerts, explainer)
+    got = {(r.window_start, r.merchant_id): r for r in out.collect()}
+    want = {(r.window_start, r.merchant_id): r for r in alerts.collect()}
+    assert got.keys() == want.keys()
+    for k, r in got.items():
+        w = want[k]
+        assert r.txn_count == w.txn_count and r.primary_signal == w.primary_signal
+        if w.primary_signal == "geo_velocity":
+            assert r.summary == w.summary
+        else:
+            assert r.summary == f"{w.merchant_id} flagged for {w.primary_signal}"
