@@ -120,6 +120,7 @@ class LateRowReport:
         self.delay_ms = delay_ms
 
     def process(self, batch: DataFrame, batch_id: int, event_ms: Column, window_end_ms: Column, columns: list[Column]) -> None:
+        batch = batch.persist()
         prev = self.state.before(batch_id).collect()
         seen = prev[0]["max_event_ms"] if prev else None
         here = batch.select(event_ms.alias("_e"), window_end_ms.alias("_end"), *columns)
@@ -138,6 +139,7 @@ class LateRowReport:
         values = [v for v in (seen, top) if v is not None]
         new = max(values) if values else None
         self.state.write(batch_id, batch.sparkSession.createDataFrame([(new,)], MAX_EVENT))
+        batch.unpersist()
 
     def rows(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return read_batches(spark, self.sink, schema)
