@@ -10,8 +10,6 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
-_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -23,13 +21,6 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    # Streaming state lives in RocksDB on local disk with changelog
-    # checkpoints, not in executor memory; a session that names another
-    # provider keeps it.
-    provider = spark.conf.get(_STATE_STORE_KEY, None)
-    if not provider or provider.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_STATE_STORE_KEY, _ROCKSDB)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return spark
 
 
