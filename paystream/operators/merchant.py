@@ -242,45 +242,63 @@ GEO_COLUMNS = [
 _POINT = ["event_ts", "event_id", "merchant_id", "city", "lat", "lon"]
 
 
-def consecutive_hops(payments: DataFrame, bucket: str = "hour") -> DataFrame:
+# Users with more located payments than this are paired in one-second
+# buckets instead of the coarse bucket, so no task holds a hot user's rows.
+HOT_USER_ROWS = 2_000_000
+
+
+def consecutive_hops(payments: DataFrame, bucket: str = "hour", hot_rows: int = HOT_USER_ROWS) -> DataFrame:
     """Pair each located payment with the same user's previous one, in
     (event_ts, event_id) order.
 
-    Skew-safe pairing: rows are partitioned by (user, time bucket), so a user
-    with a very large share of all rows is spread over many tasks. Within a
-    bucket the previous row comes from ``lag``; the first row of a bucket
-    takes the last row of the user's previous non-empty bucket, found with a
-    ``lag`` over one row per (user, bucket).
+    Skew-safe pairing: rows are sorted within (user, time bucket), so a user
+    with a very large share of all rows is spread over many tasks; users
+    with more than ``hot_rows`` rows get one-second buckets. Within a bucket
+    the previous row comes from ``lag``; the first row of a bucket takes the
+    last row of the user's previous non-empty bucket, found by a partial
+    aggregate per (user, bucket) and a ``lag`` over those few rows. The list
+    of hot users has at most ``rows / hot_rows`` entries, so broadcasting it
+    is bounded by construction.
     """
-    located = payments.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "user_id", *_POINT, F.date_trunc(bucket, "event_ts").alias("_bucket")
+    located = payments.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("user_id", *_POINT)
+    hot = (
+        located.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(hot_rows))
+        .select("user_id", F.lit(True).alias("_hot"))
+    )
+    fine = F.date_trunc("second", "event_ts")
+    coarse = F.date_trunc(bucket, "event_ts")
+    located = located.join(F.broadcast(hot), "user_id", "left").select(
+        "user_id", *_POINT, F.when(F.col("_hot"), fine).otherwise(coarse).alias("_bucket")
     )
     order = [F.col(c).asc_nulls_first() for c in _POINT]
     inside = Window.partitionBy("user_id", "_bucket").orderBy(*order)
     ordered = located.select(
         "*",
         F.row_number().over(inside).alias("_rn"),
-        F.lead(F.lit(1)).over(inside).isNull().alias("_last"),
-        *[F.lag(c).over(inside).alias(f"prev_{c}") for c in _POINT],
+        *[F.lag(c).over(inside).alias(f"_lag_{c}") for c in _POINT],
     )
-    # One row per (user, bucket): the bucket's last point, then the previous
-    # bucket's last point via a lag over the user's buckets.
-    last_points = ordered.where("_last").select("user_id", "_bucket", *_POINT)
+    # Last point of each (user, bucket): the largest in the sort order, whose
+    # struct comparison also puts NULLs first.
+    lasts = located.groupBy("user_id", "_bucket").agg(F.max_by(F.struct(*_POINT), F.struct(*_POINT)).alias("_p"))
     by_user = Window.partitionBy("user_id").orderBy("_bucket")
-    carried = last_points.select(
-        "user_id", "_bucket", *[F.lag(c).over(by_user).alias(f"carry_{c}") for c in _POINT]
-    )
-    firsts = ordered.where(F.col("_rn") == 1).drop(*[f"prev_{c}" for c in _POINT]).join(
-        carried, ["user_id", "_bucket"], "inner"
+    carried = lasts.select("user_id", "_bucket", *[F.lag(F.col(f"_p.{c}")).over(by_user).alias(f"_carry_{c}") for c in _POINT])
+    first = F.col("_rn") == F.lit(1)
+    return (
+        ordered.join(carried, ["user_id", "_bucket"], "left")
+        .select(
+            "user_id",
+            *_POINT,
+            *[F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in _POINT],
+        )
+        .where(F.col("prev_event_ts").isNotNull())
     )
-    firsts = firsts.select(*[F.col(c) for c in ["user_id", *_POINT]], *[F.col(f"carry_{c}").alias(f"prev_{c}") for c in _POINT])
-    rest = ordered.where(F.col("_rn") > 1).select("user_id", *_POINT, *[f"prev_{c}" for c in _POINT])
-    return rest.unionByName(firsts).where(F.col("prev_event_ts").isNotNull())
 
 
-def geo_velocity(payments: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0, bucket: str = "hour") -> DataFrame:
+def geo_velocity(payments: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0, bucket: str = "hour",
+                 hot_rows: int = HOT_USER_ROWS) -> DataFrame:
     """Impossible travel: hops of at least ``min_km`` faster than ``max_kmh``."""
-    return flag_hops(consecutive_hops(payments, bucket), min_km, max_kmh)
+    return flag_hops(consecutive_hops(payments, bucket, hot_rows), min_km, max_kmh)
 
 
 def flag_hops(hops: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0) -> DataFrame:

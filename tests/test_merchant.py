@@ -30,3 +30,13 @@ CASES = [
 def test_merchant_matches_reference_sql(spark, request, job, sql, which):
     tables = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_geo_velocity_with_hot_users_split_finely(spark, request, which):
+    from paystream.operators import merchant as M
+    from paystream.plans.tables import read_table
+
+    tables = request.getfixturevalue(which)
+    hops = M.geo_velocity(read_table(spark, tables, "payments"), hot_rows=3)
+    assert_same_rows(hops, P.GEO_VELOCITY_SQL, tables)
