@@ -122,13 +122,28 @@ def explanation_budget(new_alerts: DataFrame, store: DataFrame, max_per_hour: in
     pairs already stored for that hour; new alerts then take the explainer
     in (window_start, merchant_id) order while the hour's count stays below
     ``max_per_hour``. The others use the template.
+
+    Only the first ``max_per_hour`` new alerts of an hour can take the
+    explainer, so the ranking is a per-hour top-k: Spark limits each hour
+    within every partition before the shuffle, and a burst hour never
+    reaches one task whole. The chosen pairs (at most ``max_per_hour`` per
+    hour) are then marked on all new alerts with a join.
     """
     hour = F.date_trunc("hour", F.col("window_start")).cast("timestamp_ntz")
     used = stored_pairs(store).groupBy(hour.alias("_hour")).agg(F.count(F.lit(1)).alias("_used"))
     rank = F.row_number().over(Window.partitionBy("_hour").orderBy("window_start", "merchant_id"))
-    ranked = new_alerts.select("window_start", "merchant_id", hour.alias("_hour")).withColumn("_rank", rank)
-    take = (F.coalesce(F.col("_used"), F.lit(0)) + F.col("_rank")) <= F.lit(max_per_hour)
-    return ranked.join(used, "_hour", "left").select(
+    top = (
+        new_alerts.select("window_start", "merchant_id", hour.alias("_hour"))
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") <= F.lit(max_per_hour))
+    )
+    chosen = (
+        top.join(used, "_hour", "left")
+        .where(F.coalesce(F.col("_used"), F.lit(0)) + F.col("_rank") <= F.lit(max_per_hour))
+        .select(*ALERT_KEYS, F.lit(True).alias("_take"))
+    )
+    take = F.coalesce(F.col("_take"), F.lit(False))
+    return new_alerts.select(*ALERT_KEYS).join(chosen, ALERT_KEYS, "left").select(
         "window_start",
         "merchant_id",
         take.alias("used_explainer"),
