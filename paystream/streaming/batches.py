@@ -17,22 +17,33 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BATCH = "batch_id"
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
-    """Run a query with its checkpoint.
+def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint.
 
-    Without ``every`` the query reads every input available now and stops;
-    the checkpoint records what was read, so the next run resumes after it.
-    With ``every`` (for example ``"1 minute"``) the query keeps running,
-    starting a micro-batch at that interval, and is returned.
+    Without ``every`` the query reads every input available now and then
+    stops (see :func:`finish`); the checkpoint records what was read, so the
+    next run resumes after it. With ``every`` (for example ``"1 minute"``)
+    the query keeps running, starting a micro-batch at that interval.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if every:
         return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception():
-        raise RuntimeError(str(query.exception()))
-    return None
+    return writer.trigger(availableNow=True).start()
+
+
+def finish(queries: list[StreamingQuery]) -> None:
+    """Wait for queries started over the available input; independent
+    queries started together run side by side."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception():
+            raise RuntimeError(str(query.exception()))
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run one query over every input available now, then stop."""
+    finish([start_query(writer, checkpoint)])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
