@@ -7,8 +7,8 @@ classification -> explained alerts -> explanation store and dashboard.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,42 +27,59 @@ from paystream.sources.sinks import read_alert_json, write_alert_json
 DEFAULT_AS_OF = datetime(2026, 3, 2, 14, 12, 0)
 
 
-@dataclass
 class MerchantChain:
-    """Every stage of the merchant chain over one payments DataFrame."""
+    """Every stage of the merchant chain over one payments DataFrame.
 
-    windows: DataFrame
-    scores: DataFrame
-    declines: DataFrame
-    thresholds: DataFrame
-    outliers: DataFrame
-    hops: DataFrame
-    vector: DataFrame
-    classified: DataFrame
-    alerts: DataFrame
+    Stages are built on first use, so a job that needs only the windows does
+    not analyse the plans of the thresholds, the travel pairing or the
+    explanations.
+    """
+
+    def __init__(self, payments: DataFrame, history: DataFrame | None = None):
+        self.payments = payments
+        self.history = history if history is not None else payments
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        return M.merchant_windows(self.payments)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return M.zscore_signals(M.trailing_baseline(self.windows))
+
+    @cached_property
+    def declines(self) -> DataFrame:
+        return M.decline_signals(self.windows)
+
+    @cached_property
+    def thresholds(self) -> DataFrame:
+        return M.amount_thresholds(self.history)
+
+    @cached_property
+    def outliers(self) -> DataFrame:
+        return M.percentile_outliers(self.payments, self.thresholds)
+
+    @cached_property
+    def hops(self) -> DataFrame:
+        return M.geo_velocity(self.payments)
+
+    @cached_property
+    def vector(self) -> DataFrame:
+        return M.signal_vector(self.scores, self.hops, self.outliers)
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        return M.classify_signals(self.vector)
+
+    @cached_property
+    def alerts(self) -> DataFrame:
+        return A.anomaly_explained(self.classified)
 
 
 def merchant_chain(payments: DataFrame, history: DataFrame | None = None) -> MerchantChain:
     """Build the merchant chain; ``history`` feeds the percentile thresholds
     and defaults to the payments themselves."""
-    windows = M.merchant_windows(payments)
-    scores = M.zscore_signals(M.trailing_baseline(windows))
-    thresholds = M.amount_thresholds(history if history is not None else payments)
-    outliers = M.percentile_outliers(payments, thresholds)
-    hops = M.geo_velocity(payments)
-    vector = M.signal_vector(scores, hops, outliers)
-    classified = M.classify_signals(vector)
-    return MerchantChain(
-        windows=windows,
-        scores=scores,
-        declines=M.decline_signals(windows),
-        thresholds=thresholds,
-        outliers=outliers,
-        hops=hops,
-        vector=vector,
-        classified=classified,
-        alerts=A.anomaly_explained(classified),
-    )
+    return MerchantChain(payments, history)
 
 
 def _chain(spark: SparkSession, tables_dir: str) -> MerchantChain:

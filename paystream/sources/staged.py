@@ -60,24 +60,23 @@ def array_records(files: DataFrame) -> DataFrame:
     parsed = files.where(F.col("file_format") == "json_array").select(
         "file_name", "file_format", F.from_json("content", T.ArrayType(RAW_RECORD)).alias("arr")
     )
-    good = parsed.where(F.col("arr").isNotNull()).select(
-        "file_name", "file_format", F.posexplode("arr").alias("record_index", "r")
-    )
-    good = good.select(
+    # One outer explode keeps the parse to one pass per file: a file that
+    # does not parse gives a single row with no position, an empty array
+    # gives such a row too and is dropped. Filtering on the parsed array
+    # itself would be pushed below the parse and repeat it.
+    exploded = parsed.select(
         "file_name",
         "file_format",
-        F.col("record_index").cast("bigint").alias("record_index"),
-        F.col("r").isNull().alias("corrupt"),
-        *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS],
-    )
-    bad = parsed.where(F.col("arr").isNull()).select(
+        F.col("arr").isNull().alias("_unparsed"),
+        F.posexplode_outer("arr").alias("record_index", "r"),
+    ).where(F.col("_unparsed") | F.col("record_index").isNotNull())
+    return exploded.select(
         "file_name",
         "file_format",
-        F.lit(None).cast("bigint").alias("record_index"),
-        F.lit(True).alias("corrupt"),
-        *[F.lit(None).cast("string").alias(f) for f in RECORD_FIELDS],
+        F.col("record_index").cast("bigint").alias("record_index"),
+        (F.col("_unparsed") | F.col("r").isNull()).alias("corrupt"),
+        *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS],
     )
-    return good.unionByName(bad)
 
 
 def line_records(files: DataFrame) -> DataFrame:
@@ -88,11 +87,14 @@ def line_records(files: DataFrame) -> DataFrame:
     lines still count.
     """
     lines = F.filter(F.split(F.col("content"), r"\r?\n"), lambda x: F.trim(x) != F.lit(""))
+    options = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+    # Parse inside the exploded array so each line is parsed once: a filter
+    # on the parsed fields cannot be pushed below the explode.
+    lines = F.transform(lines, lambda x: F.struct(x.alias("line"), F.from_json(x, RAW_LINE, options).alias("r")))
     exploded = files.where(F.col("file_format") == "json_lines").select(
-        "file_name", "file_format", F.posexplode(lines).alias("record_index", "line")
+        "file_name", "file_format", F.posexplode(lines).alias("record_index", "p")
     )
-    r = F.from_json("line", RAW_LINE, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    parsed = exploded.select("file_name", "file_format", "record_index", "line", r.alias("r"))
+    parsed = exploded.select("file_name", "file_format", "record_index", F.col("p.line").alias("line"), F.col("p.r").alias("r"))
     corrupt = (
         F.col("r").isNull()
         | F.col(f"r.{_CORRUPT}").isNotNull()
