@@ -26,108 +26,112 @@ from paystream.streaming.replay import ArrivalReplay
 REPLAY_SLICES = 3
 
 
-def regional_streams(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> RS.RegionalStreamFolders:
-    """Replay the topic in record_ts order through the regional streams."""
+def regional_streams(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES, sinks: tuple[str, ...] | None = None) -> RS.RegionalStreamFolders:
+    """Replay the topic in record_ts order through the regional streams:
+    all hops, or only those that the named ``sinks`` depend on."""
     root = run_dir(spark, "regional-stream")
     records = read_table(spark, tables_dir, "topic_records")
     replay = ArrivalReplay(spark, records, F.unix_micros("record_ts"), f"{root}/replay", slices)
     folders = RS.RegionalStreamFolders(f"{root}/streams")
     for i in range(replay.slices):
         replay.append(i)
-        RS.run_regional_streams(spark, replay.stream(), folders)
+        RS.run_regional_streams(spark, replay.stream(), folders, sinks)
     return folders
 
 
 def stream_decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.read_sink(spark, regional_streams(spark, tables_dir), "events")
+    return RS.read_sink(spark, regional_streams(spark, tables_dir, sinks=("events",)), "events")
 
 
 def stream_deduplicated_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.read_sink(spark, regional_streams(spark, tables_dir), "dedup")
+    return RS.read_sink(spark, regional_streams(spark, tables_dir, sinks=("dedup",)), "dedup")
 
 
 def stream_regional_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.read_sink(spark, regional_streams(spark, tables_dir), "windows")
+    return RS.read_sink(spark, regional_streams(spark, tables_dir, sinks=("windows",)), "windows")
 
 
 def stream_regional_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.read_sink(spark, regional_streams(spark, tables_dir), "late")
+    return RS.read_sink(spark, regional_streams(spark, tables_dir, sinks=("late",)), "late")
 
 
 def stream_regional_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.read_sink(spark, regional_streams(spark, tables_dir), "scored").select(
+    return RS.read_sink(spark, regional_streams(spark, tables_dir, sinks=("scored",)), "scored").select(
         "region", "window_start", "total_events", "failures", "total_revenue",
         "is_anomaly", "expected", "lower", "upper", "training_size",
     )
 
 
 def stream_regional_multi_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.read_sink(spark, regional_streams(spark, tables_dir), "scored").select(
+    return RS.read_sink(spark, regional_streams(spark, tables_dir, sinks=("scored",)), "scored").select(
         "region", "window_start", "total_events", "failures", "total_revenue", "failure_rate",
         "count_anomaly", "rate_anomaly", "revenue_anomaly", "count_expected",
     )
 
 
 def stream_regional_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.read_sink(spark, regional_streams(spark, tables_dir), "explanations")
+    return RS.read_sink(spark, regional_streams(spark, tables_dir, sinks=("explanations",)), "explanations")
 
 
 def stream_regional_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.read_sink(spark, regional_streams(spark, tables_dir), "actions")
+    return RS.read_sink(spark, regional_streams(spark, tables_dir, sinks=("actions",)), "actions")
 
 
-def merchant_streams(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> MS.MerchantStreamFolders:
+def merchant_streams(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES, sinks: tuple[str, ...] | None = None) -> MS.MerchantStreamFolders:
     """Replay the landing table in ingested_at order (NULL last) through the
-    merchant queries. Amount thresholds are computed once from the whole
+    merchant queries: all of them, or only those the named ``sinks`` depend
+    on. Amount thresholds are computed once from the whole
     table as history; the explanation store starts as a copy of the stored
     explanations."""
     root = run_dir(spark, "merchant-stream")
     payments = read_table(spark, tables_dir, "payments")
     replay = ArrivalReplay(spark, payments, F.unix_micros(F.col("ingested_at").cast("timestamp")), f"{root}/replay", slices)
-    M.amount_thresholds(payments).write.mode("overwrite").parquet(f"{root}/thresholds")
-    thresholds = spark.read.parquet(f"{root}/thresholds")
+    thresholds = None
+    if not sinks or any("outlier" in MS.SINK_QUERIES[s] for s in sinks):
+        M.amount_thresholds(payments).write.mode("overwrite").parquet(f"{root}/thresholds")
+        thresholds = spark.read.parquet(f"{root}/thresholds")
     stored = read_table(spark, tables_dir, "alert_store")
     store = ExplanationStore(spark, f"{root}/store")
     store.seed(stored)
     folders = MS.MerchantStreamFolders(f"{root}/streams")
     for i in range(replay.slices):
         replay.append(i)
-        MS.run_merchant_streams(spark, replay.stream(), thresholds, folders, store, stored)
+        MS.run_merchant_streams(spark, replay.stream(), thresholds, folders, store, stored, sinks)
     return folders
 
 
 def stream_merchant_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MS.read_sink(spark, merchant_streams(spark, tables_dir), "features")
+    return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("features",)), "features")
 
 
 def stream_merchant_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MS.read_sink(spark, merchant_streams(spark, tables_dir), "late")
+    return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("late",)), "late")
 
 
 def stream_zscore_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MS.read_sink(spark, merchant_streams(spark, tables_dir), "scores").select(
+    return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("scores",)), "scores").select(
         "merchant_id", "window_start", "txn_count", "z_count", "z_amount", "volume_signal", "value_signal"
     )
 
 
 def stream_decline_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MS.read_sink(spark, merchant_streams(spark, tables_dir), "declines")
+    return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("declines",)), "declines")
 
 
 def stream_percentile_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MS.read_sink(spark, merchant_streams(spark, tables_dir), "outliers")
+    return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("outliers",)), "outliers")
 
 
 def stream_geo_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MS.read_sink(spark, merchant_streams(spark, tables_dir), "geo")
+    return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("geo",)), "geo")
 
 
 def stream_explained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MS.read_sink(spark, merchant_streams(spark, tables_dir), "alerts")
+    return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("alerts",)), "alerts")
 
 
 def stream_alert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MS.read_sink(spark, merchant_streams(spark, tables_dir), "alert_json")
+    return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("alert_json",)), "alert_json")
 
 
 def incremental_load(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
