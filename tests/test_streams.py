@@ -16,6 +16,7 @@ from paystream.plans import regional as RP
 from paystream.plans import streams as S
 from paystream.streaming import merchant as MS
 from paystream.streaming import regional as RS
+from paystream.sources.landing import path_exists
 from tests.conftest import normalized
 
 
@@ -171,3 +172,18 @@ def test_live_trigger_keeps_the_query_running(spark, odd, tmp_path):
     started[0].processAllAvailable()
     started[0].stop()
     same(RS.read_sink(spark, folders, "events"), RP.decoded_topic_events(spark, odd))
+
+
+def test_sink_limited_runs_equal_full_runs(spark, odd, regional_one, merchant_one):
+    """A run that starts only the hops one sink depends on writes that sink
+    exactly as a run of every hop does."""
+    for sink in ("windows", "late", "actions"):
+        part = S.regional_streams(spark, odd, slices=1, sinks=(sink,))
+        same(RS.read_sink(spark, part, sink), RS.read_sink(spark, regional_one, sink))
+    late_only = S.regional_streams(spark, odd, slices=1, sinks=("late",))
+    assert not path_exists(spark, late_only.windows)
+    for sink in ("features", "geo", "declines"):
+        part = S.merchant_streams(spark, odd, slices=1, sinks=(sink,))
+        a = MS.read_sink(spark, part, sink)
+        b = MS.read_sink(spark, merchant_one, sink)
+        same(a, b)
