@@ -31,3 +31,37 @@ def test_copy_into_loads_accepted_rows_once(spark, request, which):
     stamps = landed.select("ingested_at").distinct().collect()
     assert len(stamps) <= 1 and all(r[0] is not None for r in stamps)
     assert_same_rows(landed.drop("ingested_at"), P.COPY_INTO_SQL, tables)
+
+
+def test_staged_parser_edge_files(spark):
+    """Hand-made staged files: an empty array yields no record, an
+    unparsable array file one corrupt row without a position, a broken
+    JSON line one corrupt record while its file's other lines still count,
+    and blank lines are skipped. The payment values are made up for the
+    test."""
+    from datetime import datetime
+
+    from paystream.sources import staged as S
+
+    good = '{"event_id": "e1", "amount": "1.50"}'
+    files = spark.createDataFrame(
+        [
+            ("empty.json", "json_array", datetime(2026, 1, 1), "[]"),
+            ("broken.json", "json_array", datetime(2026, 1, 1), "[{not json"),
+            ("two.json", "json_array", datetime(2026, 1, 1), f"[{good}, {good}]"),
+            ("lines.jsonl", "json_lines", datetime(2026, 1, 1), f"{good}\n\n  \nnot json\r\n{good}\n"),
+        ],
+        "file_name string, file_format string, staged_at timestamp, content string",
+    )
+    got = sorted(
+        (r.file_name, r.record_index, r.corrupt, r.event_id)
+        for r in S.raw_records(files).select("file_name", "record_index", "corrupt", "event_id").collect()
+    )
+    assert got == sorted([
+        ("broken.json", None, True, None),
+        ("two.json", 0, False, "e1"),
+        ("two.json", 1, False, "e1"),
+        ("lines.jsonl", 0, False, "e1"),
+        ("lines.jsonl", 1, True, None),
+        ("lines.jsonl", 2, False, "e1"),
+    ], key=lambda r: (r[0], -1 if r[1] is None else r[1]))
