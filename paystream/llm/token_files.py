@@ -123,7 +123,7 @@ def _read(folder: str):
 
 def read_token_files(listed: DataFrame, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of every document, from the files."""
-    return listed.repartition("part").mapInArrow(_read(folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return listed.repartition(1 + listed.count(), "part").mapInArrow(_read(folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_index(docs: DataFrame) -> DataFrame:
