@@ -63,12 +63,12 @@ def iso_to_ntz(text: Column) -> Column:
 
     Text with ``Z`` or an offset is converted to UTC; text without a zone is
     taken as UTC. ``T`` or a blank may separate date and time. Impossible
-    times give NULL, never an error. The result does not depend on the
+    times and times without a date give NULL, never an error. The result does not depend on the
     session time zone.
     """
     trimmed = F.trim(text)
     zoned = F.when(trimmed.rlike(r"(Z|z|[+-]\d\d(:?\d\d)?)$"), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
-    instant = zoned.try_cast("timestamp")
+    instant = F.when(trimmed.rlike(r"^\d{4}-\d\d?-\d\d?"), zoned).try_cast("timestamp")
     return micros_to_ntz(F.unix_micros(instant))
 
 

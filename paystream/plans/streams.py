@@ -20,6 +20,7 @@ from paystream.sources import landing as L
 from paystream.streaming import ingest as IS
 from paystream.streaming import merchant as MS
 from paystream.streaming import regional as RS
+from paystream.streaming.batches import finish
 from paystream.streaming.replay import ArrivalReplay
 
 # Arrival slices of a replayed table; each slice is one or more micro-batches.
@@ -97,6 +98,14 @@ def merchant_streams(spark: SparkSession, tables_dir: str, slices: int = REPLAY_
     for i in range(replay.slices):
         replay.append(i)
         MS.run_merchant_streams(spark, replay.stream(), thresholds, folders, store, stored, sinks)
+    if not sinks or "geo" in sinks:
+        # the history is over: a later payment of no one lets the last positions pass the watermark
+        last = payments.agg(F.max("event_ts").alias("event_ts")).select(
+            (F.col("event_ts") + F.expr("INTERVAL 1 MINUTE")).alias("event_ts"), F.lit(0.0).alias("lat"), F.lit(0.0).alias("lon"), F.lit("").alias("user_id"))
+        closing = last.where("event_ts IS NOT NULL").select(*[
+            (F.col(f.name) if f.name in last.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in payments.schema])
+        closing.write.mode("append").parquet(replay.source)
+        finish([MS.geo_stream(spark, replay.stream(), folders)])
     return folders
 
 
@@ -126,6 +135,11 @@ def stream_geo_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("geo",)), "geo")
 
 
+def stream_travel_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located payments that live travel detection leaves out as late."""
+    return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("travel_late",)), "travel_late")
+
+
 def stream_explained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("alerts",)), "alerts")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -28,14 +29,17 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder for written tables and checkpoints.
 
     The folder is the one the cluster names in ``spark.checkpoint.dir``. A
-    session without that setting (a local test session) gets a fresh folder,
-    which is then recorded as the session's checkpoint folder.
+    local session without that setting gets a fresh folder, which is then
+    recorded as the session's checkpoint folder. On a cluster a local folder
+    would be lost to the other machines, so there the setting is required.
     """
     path = spark.conf.get(_CHECKPOINT_KEY, None)
     if not path:
         sc = spark.sparkContext
         path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="paystream-")
         spark.conf.set(_CHECKPOINT_KEY, path)
         spark.sparkContext.setCheckpointDir(path)

@@ -149,10 +149,13 @@ def copy_into(
     new files are parsed once into a work table (cutting the lineage), from
     which accepted rows are appended to the landing table with one load
     time for the whole run, and refused records to the reject table with
-    their reasons. The log is written last.
+    their reasons. Each load writes a folder of its own, numbered after the
+    last one in the log, and the log entry comes last: a run that follows a
+    load that broke off replaces what that load had written.
     """
     stamp = loaded_at or utc_now()
-    log = read_or_empty(spark, log_path, LOAD_LOG_SCHEMA)
+    log = read_or_empty(spark, log_path, T.StructType(LOAD_LOG_SCHEMA.fields + [T.StructField("load", T.IntegerType())]))
+    load = log.agg(F.coalesce(F.max("load") + 1, F.lit(0)).alias("n")).first()["n"]
     files = S.unique_files(staged).join(log.select("file_name"), "file_name", "left_anti")
     parsed = S.with_reasons(S.parse_files(files))
     parsed.write.mode("overwrite").parquet(work_path)
@@ -161,18 +164,20 @@ def copy_into(
         "ingested_at", F.lit(stamp).cast("timestamp_ntz")
     )
     accepted = as_landing(accepted)
-    accepted.write.mode("append").parquet(landing_path)
+    accepted.write.mode("overwrite").parquet(f"{landing_path}/load={load}")
     (
         work.where(F.size("reasons") > 0)
         .select("file_name", "record_index", "reasons", F.lit(stamp).cast("timestamp_ntz").alias("refused_at"))
-        .write.mode("append")
-        .parquet(reject_path)
+        .write.mode("overwrite")
+        .parquet(f"{reject_path}/load={load}")
     )
     work.select("file_name").distinct().select("file_name", F.lit(stamp).cast("timestamp_ntz").alias("loaded_at")).write.mode(
-        "append"
-    ).parquet(log_path)
+        "overwrite"
+    ).parquet(f"{log_path}/load={load}")
     return spark.read.parquet(work_path).where(F.size("reasons") == 0).count()
 
 
 def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
-    return read_or_empty(spark, landing_path, LANDING_SCHEMA)
+    """The landing table's rows. While a load is running or after one broke
+    off, its folder may hold rows that the next run replaces."""
+    return read_or_empty(spark, landing_path, LANDING_SCHEMA).select(*LANDING_COLUMNS)

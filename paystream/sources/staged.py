@@ -33,12 +33,9 @@ RECORD_FIELDS = [
     "decline_reason",
 ]
 
-_CORRUPT = "_corrupt_record"
-
 # Every field is read as raw text first; casting happens afterwards so that
 # a bad value makes one field NULL instead of losing the record.
 RAW_RECORD = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
-RAW_LINE = T.StructType(RAW_RECORD.fields + [T.StructField(_CORRUPT, T.StringType())])
 
 RAW_COLUMNS = ["file_name", "file_format", "record_index", "corrupt"] + RECORD_FIELDS
 
@@ -50,6 +47,16 @@ def unique_files(staged: DataFrame) -> DataFrame:
     return staged.groupBy("file_name").agg(first.alias("f")).select("file_name", "f.file_format", "f.staged_at", "f.content")
 
 
+def whole_json(text: Column, schema: T.DataType) -> Column:
+    """Parse text that is one JSON value of the given type and nothing else.
+
+    The parser stops after the first value it can read. Inside brackets it has
+    to go on to the end, so text after the value, or a second value, gives NULL.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def array_records(files: DataFrame) -> DataFrame:
     """Raw records of JSON-array files, one per element with its position.
 
@@ -58,7 +65,7 @@ def array_records(files: DataFrame) -> DataFrame:
     drop it.
     """
     parsed = files.where(F.col("file_format") == "json_array").select(
-        "file_name", "file_format", F.from_json("content", T.ArrayType(RAW_RECORD)).alias("arr")
+        "file_name", "file_format", whole_json(F.col("content"), T.ArrayType(RAW_RECORD)).alias("arr")
     )
     # One outer explode keeps the parse to one pass per file: a file that
     # does not parse gives a single row with no position, an empty array
@@ -87,25 +94,20 @@ def line_records(files: DataFrame) -> DataFrame:
     lines still count.
     """
     lines = F.filter(F.split(F.col("content"), r"\r?\n"), lambda x: F.trim(x) != F.lit(""))
-    options = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
     # Parse inside the exploded array so each line is parsed once: a filter
     # on the parsed fields cannot be pushed below the explode.
-    lines = F.transform(lines, lambda x: F.struct(x.alias("line"), F.from_json(x, RAW_LINE, options).alias("r")))
+    lines = F.transform(lines, lambda x: F.struct(whole_json(x, RAW_RECORD).alias("r")))
     exploded = files.where(F.col("file_format") == "json_lines").select(
         "file_name", "file_format", F.posexplode(lines).alias("record_index", "p")
     )
-    parsed = exploded.select("file_name", "file_format", "record_index", F.col("p.line").alias("line"), F.col("p.r").alias("r"))
-    corrupt = (
-        F.col("r").isNull()
-        | F.col(f"r.{_CORRUPT}").isNotNull()
-        | ~F.ltrim(F.col("line")).startswith("{")
-    )
+    parsed = exploded.select("file_name", "file_format", "record_index", F.col("p.r").alias("r"))
+    corrupt = F.col("r").isNull()
     return parsed.select(
         "file_name",
         "file_format",
         F.col("record_index").cast("bigint").alias("record_index"),
         corrupt.alias("corrupt"),
-        *[F.when(~corrupt, F.col(f"r.{f}")).alias(f) for f in RECORD_FIELDS],
+        *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS],
     )
 
 

@@ -13,21 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paystream.functions.columns import ms_to_ntz, parse_amount
+from paystream.sources.staged import whole_json
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
-# Fields of a regional payment event, read as raw JSON text so that
-# numbers keep their written form until they are cast.
+# Fields of a regional payment event. The amount keeps its written form until
+# it is cast; only a whole JSON number is read as event_time.
 EVENT_VALUE_SCHEMA = T.StructType(
     [
         T.StructField("event_type", T.StringType()),
         T.StructField("user_id", T.StringType()),
         T.StructField("region", T.StringType()),
         T.StructField("amount", T.StringType()),
-        T.StructField("event_time", T.StringType()),
+        T.StructField("event_time", T.LongType()),
     ]
 )
 
+# Epoch milliseconds of the years 1 to 9999, for which Spark has timestamps.
+FIRST_EVENT_TIME, LAST_EVENT_TIME = -62_135_596_800_000, 253_402_300_799_999
+
 EVENT_COLUMNS = [
     "topic",
     "partition",
@@ -57,24 +61,24 @@ def dedup_topic_records(records: DataFrame) -> DataFrame:
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    value = F.from_json("record_value", EVENT_VALUE_SCHEMA)
+    value = whole_json(F.col("record_value"), EVENT_VALUE_SCHEMA)
     return records.select(*RECORD_KEY, "record_value", value.alias("v"))
 
 
 def _decodable(v_event_time) -> F.Column:
-    return v_event_time.isNotNull() & F.trim(v_event_time).rlike(r"^-?[0-9]{1,18}$")
+    return F.coalesce(v_event_time.between(FIRST_EVENT_TIME, LAST_EVENT_TIME), F.lit(False))
 
 
 def decode_events(records: DataFrame) -> DataFrame:
     """Decode deduplicated topic records into typed regional events.
 
-    Records whose value is NULL, not a JSON object or without an integer
-    ``event_time`` are dropped (see :func:`undecodable_records`). Text is
+    Records whose value is NULL, not one JSON object or without an integer
+    ``event_time`` up to the year 9999 are dropped (see :func:`undecodable_records`). Text is
     kept as written; ``amount`` becomes decimal(12,2), NULL when it is not
     numeric.
     """
     p = _parsed(records)
-    ms = F.trim(F.col("v.event_time")).cast("bigint")
+    ms = F.col("v.event_time")
     return p.where(_decodable(F.col("v.event_time"))).select(
         "topic",
         "partition",

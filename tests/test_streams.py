@@ -115,8 +115,8 @@ def test_merchant_one_batch_equals_batch_jobs(spark, odd, merchant_one):
     )
     same(MS.read_sink(spark, f, "declines"), closed(MP.merchant_decline_storms(spark, odd), mark, 1))
     same(MS.read_sink(spark, f, "outliers"), MP.merchant_amount_outliers(spark, odd))
-    hops = MP.impossible_travel(spark, odd)
-    same(MS.read_sink(spark, f, "geo"), hops.where(ntz_to_micros(F.col("event_ts")) <= F.lit(mark)))
+    same(MS.read_sink(spark, f, "geo"), MP.impossible_travel(spark, odd))
+    assert MS.read_sink(spark, f, "travel_late").count() == 0
     alerts = closed(MP.merchant_unexplained(spark, odd), mark, 1)
     same(MS.read_sink(spark, f, "alerts"), alerts)
     same(MS.read_sink(spark, f, "alert_json"), alerts)
