@@ -13,7 +13,7 @@ after a second branching, so ``TREES`` = 12 trees miss fewer than one in 10,000.
 
 Copies with equal sets are joined first, at no cost in pairs. In a node of many
 similar texts only the links of its maximum spanning forest are confirmed; a
-second pass then looks for any link left between different groups.
+second pass then compares what is left between different groups on full sets.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystream.llm.components import components
-from paystream.llm.shingles import shingle_sets
+from paystream.llm.shingles import mixed, shingle_sets
 from paystream.llm.tables import prepared, stored, texts
 
 #: A link needs LINK_PERCENT * union <= 100 * intersection.
@@ -38,6 +38,8 @@ LEVELS = 6
 PROPOSED = 0.75 - 4.5 * (0.75 * 0.25 / TOKENS) ** 0.5
 #: Texts of such a node that every one of its blocks holds.
 SHARED = 16
+#: Most document ids that are sent to every executor, 16 bytes each there.
+SENT_IDS = 4_000_000
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, TOKENS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -116,44 +118,94 @@ def _forest(tokens: np.ndarray) -> Iterator[tuple[int, int]]:
             yield int(via[at]), at
 
 
-def _across(tokens: np.ndarray, group: np.ndarray) -> Iterator[tuple[int, int]]:
-    """All proposed pairs of different groups."""
-    if (group == group[0]).all():
-        return
-    for i in range(len(tokens) - 1):
-        same = (tokens[i + 1 :] == tokens[i]).sum(axis=1)
-        for j in np.flatnonzero((same >= PROPOSED * TOKENS) & (group[i + 1 :] != group[i])):
-            yield i, i + 1 + int(j)
+def _unsettled(tokens: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Which texts of a node may be linked to one of another group."""
+    found = np.zeros(len(tokens), bool)
+    if (group != group[0]).any():
+        for i in range(len(tokens) - 1):
+            near = np.flatnonzero(((tokens[i + 1 :] == tokens[i]).sum(axis=1) >= PROPOSED * TOKENS) & (group[i + 1 :] != group[i]))
+            found[i + 1 + near] = True
+            found[i] |= len(near) > 0
+    return found
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs proposed by each node; the rows of a node come one after another."""
+def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[tuple[int, int]]]]:
+    """Tables that end with a node's last row, and the rows of each node."""
     rest: pa.Table | None = None
-
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        node = table["node"].to_numpy()
-        ids, group = table["id"].to_numpy(), table["group"].to_numpy()
-        tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint32).reshape(len(ids), TOKENS)
-        cuts = [0, *(np.flatnonzero(np.diff(node)) + 1).tolist(), len(node)]
-        first, second = [], []
-        for a, b in zip(cuts, cuts[1:]):
-            own = group[a:b]
-            found = _forest(tokens[a:b]) if own[0] < 0 else _across(tokens[a:b], own)
-            for i, j in found:
-                first.append(min(ids[a + i], ids[a + j]))
-                second.append(max(ids[a + i], ids[a + j]))
-        return pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
-
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = pa.concat_tables([rest, table]) if rest is not None else table
         node = table["node"].to_numpy()
-        whole = int(np.searchsorted(node, node[-1])) if len(node) else 0
+        whole = int(np.flatnonzero(node != node[-1])[-1]) + 1 if len(node) and (node != node[-1]).any() else 0
         rest = table.slice(whole).combine_chunks()
         if whole:
-            yield pairs(table.slice(0, whole))
+            yield table.slice(0, whole), _rows(node[:whole])
     if rest is not None and len(rest):
-        yield pairs(rest)
+        yield rest, _rows(rest["node"].to_numpy())
+
+
+def _rows(node: np.ndarray) -> list[tuple[int, int]]:
+    cuts = [0, *(np.flatnonzero(node[1:] != node[:-1]) + 1).tolist(), len(node)]
+    return list(zip(cuts, cuts[1:]))
+
+
+def _tokens(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint32).reshape(len(table), TOKENS)
+
+
+def _proposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs ``a < b`` that the spanning forest of each node proposes."""
+    for table, nodes in _whole_nodes(batches):
+        ids, tokens, pairs = table["id"].to_pylist(), _tokens(table), []
+        for a, b in nodes:
+            pairs += [sorted((ids[a + i], ids[a + j])) for i, j in _forest(tokens[a:b])]
+        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of each node that may link different groups, named after their ids."""
+    for table, nodes in _whole_nodes(batches):
+        ids, group, tokens, out = table["id"].to_numpy(), table["group"].to_numpy(), _tokens(table), []
+        for a, b in nodes:
+            left = a + np.flatnonzero(_unsettled(tokens[a:b], group[a:b]))
+            if len(left):
+                # the same texts met in several trees are compared once
+                name = int(mixed(np.array([mixed(ids[left].astype(np.uint64)).sum()], np.uint64))[0].view(np.int64))
+                out += [(name, int(ids[i]), int(group[i])) for i in left]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], pa.int64()) for k in range(3)], ["node", "id", "group"])
+
+
+def _linked(node: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int]]:
+    """Links between different groups of a node, by exact comparison; one for each text and group."""
+    ids, group = np.array([r[0] for r in node]), np.array([r[1] for r in node])
+    sizes = np.array([len(r[2]) for r in node])
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    every, element = np.unique(np.concatenate([r[2] for r in node]), return_inverse=True)
+    groups, number = np.unique(group, return_counts=True)
+    own, out = np.zeros(len(every), np.int64), []
+    for i in np.flatnonzero(group != groups[number.argmax()]):  # a link has an end outside the largest group
+        part = element[starts[i] : starts[i] + sizes[i]]
+        own[part] = 1
+        both = np.add.reduceat(own[element], starts)
+        own[part] = 0
+        links = np.flatnonzero((group != group[i]) & (100 * both >= LINK_PERCENT * (sizes[i] + sizes - both)))
+        out += [(int(ids[i]), int(ids[links[k]])) for k in np.unique(group[links], return_index=True)[1]]
+    return out
+
+
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the groups that meet in each node; its rows come one after another."""
+    at, node = None, []
+    for batch in batches:
+        found = []
+        for name, i, group, s in zip(*(batch.column(c).to_pylist() for c in ("node", "id", "group")), shingle_sets(batch.column("text"))):
+            if name != at:
+                found += _linked(node) if node else []
+                at, node = name, []
+            node.append((i, group, s))
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+    found = _linked(node) if node else []
+    yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,18 +225,37 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
 
 
-def _links(leaves: DataFrame, sets: DataFrame, docs: DataFrame, name: str) -> DataFrame:
-    """``a, b``: links found in the nodes and confirmed on the full texts."""
-    members = leaves.join(sets.select("id", "tokens"), "id").select("node", "id", "group", "tokens")
-    pairs = stored(members.repartition("node").sortWithinPartitions("node", "id").mapInArrow(_compared, "a long, b long").distinct(), "pairs")
+def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Join the wanted ids with their texts.
+
+    Most texts are wanted by no pair. As long as the wanted ids are few enough
+    to send to every executor, the other texts leave before the shuffle.
+    """
+    docs, ids = docs.withColumnRenamed("doc_id", "id"), stored(wanted.select("id").distinct(), "wanted")
+    if ids.count() <= SENT_IDS:
+        docs = docs.join(F.broadcast(ids), "id", "left_semi")
+    return wanted.join(docs.hint("merge"), "id")
+
+
+def _first_links(leaves: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``a, b``: confirmed links of the nodes' spanning forests."""
+    members = leaves.join(sets.select("id", "tokens"), "id").select("node", "id", "tokens")
+    pairs = stored(members.repartition("node").sortWithinPartitions("node", "id").mapInArrow(_proposed, "a long, b long").distinct(), "pairs")
     partners = pairs.groupBy("a").agg(F.count("*").alias("partners"))
     part = F.pmod(F.xxhash64("b"), F.ceil(F.col("partners") / LEAF))
     wanted = pairs.join(partners, "a").select("a", "b", part.alias("part"))
     wanted = wanted.select("a", "b", "part", F.col("b").alias("id")).union(
         wanted.select("a", F.lit(None).cast("long"), "part", F.col("a")).distinct())
-    both = wanted.join(docs.withColumnRenamed("doc_id", "id"), "id").select("a", "b", "part", "text")
-    return stored(both.repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
-                  .mapInArrow(_confirmed, "a long, b long"), name)
+    return stored(_with_texts(wanted, docs).select("a", "b", "part", "text").repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
+                  .mapInArrow(_confirmed, "a long, b long"), "links")
+
+
+def _links_between(leaves: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``a, b``: links between texts of different groups that meet in a node."""
+    members = leaves.join(sets.select("id", "tokens"), "id").select("node", "id", "group", "tokens")
+    left = stored(members.repartition("node").sortWithinPartitions("node", "id").mapInArrow(_open, "node long, id long, group long").distinct(), "unsettled")
+    return stored(_with_texts(left, docs).select("node", "id", "group", "text").repartition("node").sortWithinPartitions("node", "id")
+                  .mapInArrow(_settled, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -202,11 +273,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     some = sketched.where("n_shingles > 0")
     sets = stored(some.groupBy("n_shingles", "sum", "mix").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")), "sets")
     leaves = stored(_leaves(sets), "leaves")
-    links = _links(leaves.withColumn("group", F.lit(-1).cast("long")), sets, docs, "links")
+    links = _first_links(leaves, sets, docs)
     groups = components(links)
     grouped = leaves.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("group"))
-    mixed = grouped.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("node")
-    more = _links(grouped.join(mixed, "node", "left_semi"), sets, docs, "more-links")
+    several = grouped.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("node")
+    more = _links_between(grouped.join(several, "node", "left_semi"), sets, docs)
     # a document joins the document that stands for its set
     same = some.join(sets.select("n_shingles", "sum", "mix", "id"), ["n_shingles", "sum", "mix"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b")).where("a <> b")
     found = components(links.union(more).union(same)).withColumnRenamed("id", "doc_id")
@@ -218,4 +289,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of near duplicates, with its columns."""
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi").dropDuplicates(["doc_id"])
+    # the kept ids grow with the documents, so they are never sent to every executor
+    return docs.join(kept.hint("merge"), docs["doc_id"] == kept["_kept"], "left_semi").dropDuplicates(["doc_id"])

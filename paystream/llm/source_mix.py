@@ -77,5 +77,5 @@ def source_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: floa
 def mixed(docs: DataFrame) -> DataFrame:
     """The rows that the mix takes, with their columns; a row taken twice comes twice."""
     copies = source_mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").cast("int").alias("_copies"))
-    taken = docs.join(copies, docs["doc_id"] == copies["_taken"])
+    taken = docs.join(copies.hint("merge"), docs["doc_id"] == copies["_taken"])
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

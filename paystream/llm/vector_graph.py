@@ -122,6 +122,7 @@ def _unit(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 def _indexed(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("vec_id", kind="stable", ignore_index=True)
+    # equal vectors are one point here, as pruning would leave all but one without edges
     return rows.assign(place=np.arange(len(rows)), edges=list(_graph(_unit(rows["embedding"])[1]).astype(np.int32)))
 
 
@@ -132,11 +133,11 @@ def _answered(k: int):
         index = index.sort_values("place", ignore_index=True)
         (exact, unit), (asked, asked_unit) = _unit(index["embedding"]), _unit(queries["embedding"])
         found = _search(unit, np.stack(index["edges"].to_numpy()), _entries(unit), asked_unit, max(SEARCH_BEAM, 2 * k))[:, : 4 * k + 4]
-        ids = index["vec_id"].to_numpy()
         # sums in one order, so that equal vectors score equally everywhere
         score = np.einsum("mcd,md->mc", exact[found], asked) / (np.linalg.norm(exact, axis=1)[found] * np.linalg.norm(asked, axis=1)[:, None])
-        own = queries["vec_id"].to_numpy()[:, None]
-        out = pd.DataFrame({"query_id": np.broadcast_to(own, found.shape)[found >= 0], "vec_id": ids[found][found >= 0], "score": score[found >= 0]})
+        own = np.broadcast_to(queries["vec_id"].to_numpy()[:, None], found.shape)
+        out = pd.DataFrame({"query_id": own[found >= 0], "vec_id": index["ids"].to_numpy()[found[found >= 0]], "score": score[found >= 0]}).explode("vec_id")
+        out["vec_id"] = out["vec_id"].astype("int64")
         out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         return out.groupby("query_id").head(k)
     return answer
@@ -155,11 +156,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asked")).where(usable)
     alike = Window.partitionBy("embedding").orderBy("vec_id")
-    points = stored(rows.withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1).select("vec_id", "embedding", F.size("embedding").alias("length")), "points")
+    points = stored(rows.withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1).groupBy("embedding").agg(
+        F.min("vec_id").alias("vec_id"), F.collect_list("vec_id").alias("ids")).withColumn("length", F.size("embedding")), "points")
     queries = stored(rows.where("asked").select("vec_id", "embedding", F.size("embedding").alias("length")), "queries")
     shards, blocks = 1 + points.count() // SHARD_ROWS, 1 + queries.count() // QUERY_ROWS
     index = stored(points.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).groupBy("length", "shard").applyInPandas(
-        _indexed, "vec_id long, embedding array<double>, length int, shard int, place int, edges array<int>"), "index")
+        _indexed, "embedding array<double>, vec_id long, ids array<long>, length int, shard int, place int, edges array<int>"), "index")
     each_block = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     each_shard = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
                   .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
