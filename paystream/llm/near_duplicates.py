@@ -5,7 +5,9 @@ similarity of at least 0.75. Every text gets 128 minwise tokens. In each of
 several independent trees, texts that share a chosen token meet in one node. A
 node that holds more than ``LEAF`` texts branches again by further tokens,
 chosen by the node so that similar texts keep meeting; a small node is compared
-exhaustively on its sketches. What the sketches propose is confirmed on the
+exhaustively on its sketches. A large node whose texts are nearly all alike would
+never part, so it is cut into blocks instead, and only texts unlike the others
+branch on. What the sketches propose is confirmed on the
 full shingle sets.
 
 A pair at the threshold meets in one tree with probability 0.75, or about 0.6
@@ -32,8 +34,10 @@ from paystream.llm.tables import prepared, stored, texts
 #: A link needs LINK_PERCENT * union <= 100 * intersection.
 LINK_PERCENT = 75
 TREES, TOKENS, LEAF = 12, 128, 512
-#: Levels after which a node that is still large holds texts too alike to part.
+#: Levels after which a node that is still large is cut into blocks.
 LEVELS = 6
+#: Mean similarity from which a node's texts are too alike to part, and under which a text there branches on.
+ALIKE, UNLIKE = 0.8, 0.7
 #: Share of equal minwise tokens from which a pair is confirmed: 4.5 standard deviations under the threshold.
 PROPOSED = 0.75 - 4.5 * (0.75 * 0.25 / TOKENS) ** 0.5
 #: Texts of such a node that every one of its blocks holds.
@@ -56,15 +60,17 @@ def _minwise(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sums, mixes, tokens = [], [], [], []
+        sizes, sums, mixes, tokens, bits = [], [], [], [], []
         for s in shingle_sets(batch.column("text")):
             sizes.append(len(s))
             sums.append(int(s.sum().view(np.int64)))
             mixes.append(int(np.bitwise_xor.reduce(s * (s | np.uint64(1))).view(np.int64)) if len(s) else 0)
-            tokens.append(_minwise(s).tobytes())
+            least = _minwise(s)
+            tokens.append(least.tobytes())
+            bits.append(int(np.packbits((least[:64] & 1).astype(bool), bitorder="little").view(np.int64)[0]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(mixes, pa.int64()), pa.array(tokens, pa.binary())],
-            ["doc_id", "n_shingles", "sum", "mix", "tokens"])
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(mixes, pa.int64()), pa.array(tokens, pa.binary()), pa.array(bits, pa.int64())],
+            ["doc_id", "n_shingles", "sum", "mix", "tokens", "bits"])
 
 
 def _token(place: str) -> str:
@@ -77,6 +83,18 @@ def _sized(nodes: DataFrame) -> DataFrame:
     return nodes.join(sizes, "node")
 
 
+def _compared(large: DataFrame) -> DataFrame:
+    """Add ``alike``, the mean similarity of a node's texts, and ``near``, that of each text to them.
+
+    One bit of each of 64 minwise tokens agrees for sure where the tokens do and
+    half the time elsewhere, so the bits' means over a node tell both.
+    """
+    means = large.groupBy("node").agg(F.array(*[2 * F.avg(F.getbit("bits", F.lit(i))) - 1 for i in range(64)]).alias("means"))
+    near = F.expr("aggregate(zip_with(means, sequence(0, 63), (m, i) -> m * (2 * getbit(bits, i) - 1)), 0D, (a, x) -> a + x) / 64")
+    alike = F.expr("aggregate(means, 0D, (a, m) -> a + m * m) / 64")
+    return large.join(means.select("node", "means", alike.alias("alike")), "node").withColumn("near", near).drop("means", "bits")
+
+
 def _leaves(sets: DataFrame) -> DataFrame:
     """``node, id`` of all small nodes of all trees."""
     roots = sets.select("id", F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, {_token('t')}))")).alias("node"))
@@ -86,16 +104,19 @@ def _leaves(sets: DataFrame) -> DataFrame:
         large = level.where(F.col("size") > LEAF)
         if large.isEmpty():
             return leaves
+        large = stored(_compared(large.join(sets.select("id", "tokens", "bits"), "id")), "large-nodes")
+        leaves = leaves.union(_blocks(large.where(F.col("alike") >= ALIKE)))
+        large = large.where((F.col("alike") < ALIKE) | (F.col("near") < UNLIKE))
         # one child by a token that the node chooses, and for a third of the nodes a second: 1 / 0.75 on average
         chosen = F.expr(f"transform(filter(array(0, 1), k -> k = 0 OR pmod(xxhash64(node, {depth}), 3) = 0),"
                         f" k -> xxhash64(node, k, {_token(f'pmod(xxhash64(k, node, {depth}), {TOKENS})')}))")
-        level = stored(_sized(large.join(sets.select("id", "tokens"), "id").select("id", F.explode(chosen).alias("node"))), "nodes")
+        level = stored(_sized(large.select("id", F.explode(chosen).alias("node"))), "nodes")
         leaves = leaves.union(level.where(F.col("size") <= LEAF).select("node", "id"))
     return leaves.union(_blocks(level.where(F.col("size") > LEAF)))
 
 
 def _blocks(large: DataFrame) -> DataFrame:
-    """Cut nodes of texts too alike to part into blocks that share some texts."""
+    """Cut large nodes into blocks that share some texts."""
     parts = F.ceil(F.col("size") / LEAF)
     own = F.pmod(F.xxhash64("id"), parts)
     shared = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.lit(1), F.floor(F.col("size") / SHARED))) == 0
@@ -269,9 +290,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     prepared(docs.sparkSession)
     docs = texts(docs)
-    sketched = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, sum long, mix long, tokens binary"), "sketches")
+    sketched = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, sum long, mix long, tokens binary, bits long"), "sketches")
     some = sketched.where("n_shingles > 0")
-    sets = stored(some.groupBy("n_shingles", "sum", "mix").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")), "sets")
+    sets = stored(some.groupBy("n_shingles", "sum", "mix").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"), F.first("bits").alias("bits")), "sets")
     leaves = stored(_leaves(sets), "leaves")
     links = _first_links(leaves, sets, docs)
     groups = components(links)
