@@ -33,11 +33,11 @@ from paystream.llm.tables import prepared, stored, texts
 
 #: A link needs LINK_PERCENT * union <= 100 * intersection.
 LINK_PERCENT = 75
-TREES, TOKENS, LEAF = 12, 128, 512
+TREES, TOKENS, LEAF = 12, 128, 2048
 #: Levels after which a node that is still large is cut into blocks.
 LEVELS = 6
-#: Mean similarity from which a node's texts are too alike to part, and under which a text there branches on.
-ALIKE, UNLIKE = 0.8, 0.7
+#: Mean similarity from which a node's texts are too alike to part: that of a link. Under the second, a text there branches on.
+ALIKE, UNLIKE = 0.75, 0.6
 #: Share of equal minwise tokens from which a pair is confirmed: 4.5 standard deviations under the threshold.
 PROPOSED = 0.75 - 4.5 * (0.75 * 0.25 / TOKENS) ** 0.5
 #: Texts of such a node that every one of its blocks holds.
@@ -118,8 +118,8 @@ def _leaves(sets: DataFrame) -> DataFrame:
 def _blocks(large: DataFrame) -> DataFrame:
     """Cut large nodes into blocks that share some texts."""
     parts = F.ceil(F.col("size") / LEAF)
-    own = F.pmod(F.xxhash64("id"), parts)
-    shared = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.lit(1), F.floor(F.col("size") / SHARED))) == 0
+    own = F.pmod(F.xxhash64("node", "id"), parts)
+    shared = F.pmod(F.xxhash64("id", "node"), F.greatest(F.lit(1), F.floor(F.col("size") / SHARED))) == 0
     return large.select("id", F.col("node").alias("up"), F.explode(F.when(shared, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own))).alias("part")
                         ).select(F.xxhash64("up", "part").alias("node"), "id")
 
