@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ALERT_KEYS = ["window_start", "merchant_id"]
 
@@ -61,6 +62,29 @@ def anomaly_explained(classified: DataFrame) -> DataFrame:
     return classified.select(*[c for c in ALERT_COLUMNS if c != "summary"], summary.alias("summary")).select(*ALERT_COLUMNS)
 
 
+def _explained(alerts: DataFrame, chosen: Column, explainer: Callable[[dict], str], version: str) -> DataFrame:
+    """Alerts with ``explainer_version``: the explainer's text where it was
+    ``chosen`` and returned one, else the summary as it was."""
+
+    def run(batches):
+        for pdf in batches:
+            texts, versions = [], []
+            for alert in pdf.to_dict("records"):
+                text = None
+                if alert.pop("_chosen"):
+                    try:
+                        text = explainer(alert)
+                    except Exception:
+                        text = None
+                done = isinstance(text, str) and text != ""
+                texts.append(text if done else alert["summary"])
+                versions.append(version if done else TEMPLATE_VERSION)
+            yield pdf.drop(columns="_chosen").assign(summary=texts, explainer_version=versions)
+
+    columns = alerts.select(*ALERT_COLUMNS)
+    return alerts.select(*ALERT_COLUMNS, chosen.alias("_chosen")).mapInPandas(run, T.StructType(columns.schema.fields + [T.StructField("explainer_version", T.StringType())]))
+
+
 def with_explainer(alerts: DataFrame, explainer: Callable[[dict], str]) -> DataFrame:
     """Replace the template summary with a caller's explainer, batch-wise.
 
@@ -69,21 +93,18 @@ def with_explainer(alerts: DataFrame, explainer: Callable[[dict], str]) -> DataF
     reduced to one row per merchant window), and may change only the
     summary. A failing call keeps the template text.
     """
+    return _explained(alerts, F.lit(True), explainer, TEMPLATE_VERSION).select(*ALERT_COLUMNS)
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for rec, fallback in zip(pdf.to_dict("records"), pdf["summary"]):
-                try:
-                    text = explainer(rec)
-                except Exception:
-                    text = None
-                out.append(text if isinstance(text, str) and text else fallback)
-            pdf = pdf.copy()
-            pdf["summary"] = out
-            yield pdf
 
-    return alerts.select(*ALERT_COLUMNS).mapInPandas(run, alerts.select(*ALERT_COLUMNS).schema)
+def explained_within_budget(new_alerts: DataFrame, store: DataFrame, explainer: Callable[[dict], str], max_per_hour: int, version: str) -> DataFrame:
+    """New alerts with their summary and, as ``explainer_version``, what wrote it.
+
+    The explainer is called for the alerts that :func:`explanation_budget`
+    admits and for no other. A call that fails uses up its place, and its alert
+    keeps the template summary.
+    """
+    admitted = within_budget(new_alerts, store, max_per_hour)
+    return _explained(new_alerts.join(admitted, ALERT_KEYS, "left"), F.coalesce("_take", F.lit(False)), explainer, version)
 
 
 def stored_pairs(store: DataFrame) -> DataFrame:
@@ -115,19 +136,14 @@ def store_rows(alerts: DataFrame, version: str, explained_at: datetime) -> DataF
     )
 
 
-def explanation_budget(new_alerts: DataFrame, store: DataFrame, max_per_hour: int, version: str) -> DataFrame:
-    """Decide which new alerts get the costly explainer.
-
-    Within each clock hour of ``window_start`` the budget starts with the
-    pairs already stored for that hour; new alerts then take the explainer
-    in (window_start, merchant_id) order while the hour's count stays below
-    ``max_per_hour``. The others use the template.
+def within_budget(new_alerts: DataFrame, store: DataFrame, max_per_hour: int) -> DataFrame:
+    """Keys of the new alerts that the costly explainer may describe, each
+    with ``_take`` = true.
 
     Only the first ``max_per_hour`` new alerts of an hour can take the
     explainer, so the ranking is a per-hour top-k: Spark limits each hour
     within every partition before the shuffle, and a burst hour never
-    reaches one task whole. The chosen pairs (at most ``max_per_hour`` per
-    hour) are then marked on all new alerts with a join.
+    reaches one task whole.
     """
     hour = F.date_trunc("hour", F.col("window_start")).cast("timestamp_ntz")
     used = stored_pairs(store).groupBy(hour.alias("_hour")).agg(F.count(F.lit(1)).alias("_used"))
@@ -137,13 +153,24 @@ def explanation_budget(new_alerts: DataFrame, store: DataFrame, max_per_hour: in
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= F.lit(max_per_hour))
     )
-    chosen = (
+    return (
         top.join(used, "_hour", "left")
         .where(F.coalesce(F.col("_used"), F.lit(0)) + F.col("_rank") <= F.lit(max_per_hour))
         .select(*ALERT_KEYS, F.lit(True).alias("_take"))
     )
+
+
+def explanation_budget(new_alerts: DataFrame, store: DataFrame, max_per_hour: int, version: str) -> DataFrame:
+    """Decide which new alerts get the costly explainer.
+
+    Within each clock hour of ``window_start`` the budget starts with the
+    pairs already stored for that hour; new alerts then take the explainer
+    in (window_start, merchant_id) order while the hour's count stays below
+    ``max_per_hour``. The others use the template.
+    :func:`explained_within_budget` calls the explainer by this decision.
+    """
     take = F.coalesce(F.col("_take"), F.lit(False))
-    return new_alerts.select(*ALERT_KEYS).join(chosen, ALERT_KEYS, "left").select(
+    return new_alerts.select(*ALERT_KEYS).join(within_budget(new_alerts, store, max_per_hour), ALERT_KEYS, "left").select(
         "window_start",
         "merchant_id",
         take.alias("used_explainer"),

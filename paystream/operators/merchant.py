@@ -128,37 +128,48 @@ def decline_signals(windows: DataFrame, min_rate: float = 0.25, min_events: int
 
 # --- percentile thresholds and outliers --------------------------------------
 
+def _amount_range(amount: Column) -> Column:
+    """The amount with all but its first three digits cut off: at most a few
+    thousand ranges, in the order of the amounts."""
+    cents = (amount * F.lit(100)).cast("bigint")
+    unit = F.pow(F.lit(10.0), F.greatest(F.length(F.abs(cents).cast("string")) - 3, F.lit(0))).cast("bigint")
+    return (cents - cents % unit).alias("_range")
+
+
 def _exact_quantile(hist: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """Exact, linearly interpolated percentile per group from a histogram of
     (keys..., amount, c) rows.
 
     The position ``percent/100 * (n-1)`` is kept as an integer numerator so
-    the interpolation is exact in decimals. Only the histogram (distinct
-    amounts per group) is sorted, never the raw rows, so a hot group costs
-    no more than its number of distinct amounts.
+    the interpolation is exact in decimals. The two amounts around it are found
+    by counting ranges of amounts first and then sorting only the ranges that
+    hold them, so no task sorts all amounts of a group.
     """
-    order = Window.partitionBy(*keys).orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = hist.select(
-        *keys,
-        "amount",
-        "c",
-        F.sum("c").over(order).alias("_cum"),
-        F.sum("c").over(whole).alias("_n"),
-    )
+    hist = hist.withColumn("_range", _amount_range(F.col("amount")))
+    by_range = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pos = F.lit(percent) * (F.col("_n") - 1)
-    lo = F.floor(pos / F.lit(100))
-    hi = F.ceil(pos / F.lit(100))
-    before = F.col("_cum") - F.col("c")
-
-    def holds(k: Column) -> Column:
-        return (before <= k) & (k < F.col("_cum"))
-
-    picked = ranked.groupBy(*keys).agg(
-        F.first("_n").alias("rows"),
-        F.max(F.when(holds(lo), F.col("amount"))).alias("_vlo"),
-        F.max(F.when(holds(hi), F.col("amount"))).alias("_vhi"),
-        F.max(F.pmod(pos, F.lit(100))).alias("_rem"),
+    lo, hi = F.floor(pos / F.lit(100)), F.ceil(pos / F.lit(100))
+
+    def holds(k: Column, count: str) -> Column:
+        return (F.col("_cum") - F.col(count) <= k) & (k < F.col("_cum"))
+
+    ranges = (
+        hist.groupBy(*keys, "_range").agg(F.sum("c").alias("_c"))
+        .select("*", F.sum("_c").over(by_range).alias("_cum"), F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"))
+        .where(holds(lo, "_c") | holds(hi, "_c"))
+        .select(*keys, "_range", "_n", (F.col("_cum") - F.col("_c")).alias("_before"))
+    )
+    in_range = Window.partitionBy(*keys, "_range").orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = (
+        hist.join(ranges, [*keys, "_range"])
+        .withColumn("_cum", F.col("_before") + F.sum("c").over(in_range))
+        .groupBy(*keys)
+        .agg(
+            F.first("_n").alias("rows"),
+            F.max(F.when(holds(lo, "c"), F.col("amount"))).alias("_vlo"),
+            F.max(F.when(holds(hi, "c"), F.col("amount"))).alias("_vhi"),
+            F.max(F.pmod(pos, F.lit(100))).alias("_rem"),
+        )
     )
     frac = F.col("_rem").cast("decimal(12,2)") / F.lit(100)
     value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac
@@ -210,18 +221,19 @@ def amount_thresholds_approx(history: DataFrame, percent: int = 99, min_rows: in
     return _with_fallback(by_pair, by_currency, min_rows)
 
 
-def percentile_outliers(payments: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Payments strictly above their (merchant_id, currency) threshold.
+def percentile_outliers(payments: DataFrame, thresholds: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Payments strictly above their (merchant_id, currency) threshold, with
+    the further payment columns named in ``carry``.
 
     The thresholds table has one row per pair; Spark broadcasts it only
     when its measured size is under the broadcast limit and shuffles both
     sides otherwise.
     """
     return (
-        payments.select("event_id", "event_ts", "user_id", "merchant_id", "currency", "amount")
+        payments.select("event_id", "event_ts", "user_id", "merchant_id", "currency", "amount", *carry)
         .join(thresholds.select("merchant_id", "currency", "threshold"), ["merchant_id", "currency"], "inner")
         .where(F.col("amount") > F.col("threshold"))
-        .select("event_id", "event_ts", "user_id", "merchant_id", "currency", "amount", "threshold")
+        .select("event_id", "event_ts", "user_id", "merchant_id", "currency", "amount", "threshold", *carry)
     )
 
 
@@ -242,66 +254,39 @@ GEO_COLUMNS = [
 _POINT = ["event_ts", "event_id", "merchant_id", "city", "lat", "lon"]
 
 
-# Users with more located payments than this are paired in one-second
-# buckets instead of the coarse bucket, so no task holds a hot user's rows.
-HOT_USER_ROWS = 2_000_000
-
-
-def consecutive_hops(payments: DataFrame, bucket: str = "hour", hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+def consecutive_hops(payments: DataFrame, bucket: str = "minute", carry: tuple[str, ...] = ()) -> DataFrame:
     """Pair each located payment with the same user's previous one, in
-    (event_ts, event_id) order.
-
-    Skew-safe pairing: rows are sorted within (user, time bucket), so a user
-    with a very large share of all rows is spread over many tasks; users
-    with more than ``hot_rows`` rows get one-second buckets. Within a bucket
-    the previous row comes from ``lag``; the first row of a bucket takes the
-    last row of the user's previous non-empty bucket, found by a partial
-    aggregate per (user, bucket) and a ``lag`` over those few rows. The list
-    of hot users has at most ``rows / hot_rows`` entries, so broadcasting it
-    is bounded by construction.
+    (event_ts, event_id) order. ``carry`` names further columns of the later
+    payment to keep.
+
+    Rows are sorted within (user, time bucket), so a user with a very large
+    share of all rows is spread over many tasks. Inside a bucket the previous
+    row comes from ``lag``. A bucket's first row follows the last row of the
+    user's previous bucket; for that, only the first and last rows of the
+    buckets are put in order per user, at most two for each bucket.
     """
-    located = payments.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("user_id", *_POINT)
-    hot = (
-        located.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(hot_rows))
-        .select("user_id", F.lit(True).alias("_hot"))
-    )
-    fine = F.date_trunc("second", "event_ts")
-    coarse = F.date_trunc(bucket, "event_ts")
-    located = located.join(F.broadcast(hot), "user_id", "left").select(
-        "user_id", *_POINT, F.when(F.col("_hot"), fine).otherwise(coarse).alias("_bucket")
-    )
-    order = [F.col(c).asc_nulls_first() for c in _POINT]
-    inside = Window.partitionBy("user_id", "_bucket").orderBy(*order)
-    ordered = located.select(
+    rows = payments.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "user_id", *_POINT, *carry, F.date_trunc(bucket, "event_ts").alias("_bucket"))
+    inside = Window.partitionBy("user_id", "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in [*_POINT, *carry]])
+    ordered = rows.select(
         "*",
         F.row_number().over(inside).alias("_rn"),
-        *[F.lag(c).over(inside).alias(f"_lag_{c}") for c in _POINT],
-    )
-    # Last point of each (user, bucket): the largest in the sort order, whose
-    # struct comparison also puts NULLs first.
-    lasts = located.groupBy("user_id", "_bucket").agg(F.max_by(F.struct(*_POINT), F.struct(*_POINT)).alias("_p"))
-    by_user = Window.partitionBy("user_id").orderBy("_bucket")
-    carried = lasts.select("user_id", "_bucket", *[F.lag(F.col(f"_p.{c}")).over(by_user).alias(f"_carry_{c}") for c in _POINT])
-    first = F.col("_rn") == F.lit(1)
-    return (
-        ordered.join(carried, ["user_id", "_bucket"], "left")
-        .select(
-            "user_id",
-            *_POINT,
-            *[F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in _POINT],
-        )
-        .where(F.col("prev_event_ts").isNotNull())
+        F.lead(F.lit(1)).over(inside).isNull().alias("_last"),
+        F.lag(F.struct(*_POINT)).over(inside).alias("_prev"),
     )
+    by_user = Window.partitionBy("user_id").orderBy(F.col("_bucket").asc_nulls_first(), "_rn")
+    ends = ordered.where((F.col("_rn") == 1) | F.col("_last")).withColumn("_prev", F.lag(F.struct(*_POINT)).over(by_user)).where(F.col("_rn") == 1)
+    columns = ["user_id", *_POINT, *carry, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in _POINT]]
+    return ordered.where(F.col("_rn") > 1).select(*columns).union(ends.select(*columns)).where(F.col("prev_event_ts").isNotNull())
 
 
-def geo_velocity(payments: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0, bucket: str = "hour",
-                 hot_rows: int = HOT_USER_ROWS) -> DataFrame:
-    """Impossible travel: hops of at least ``min_km`` faster than ``max_kmh``."""
-    return flag_hops(consecutive_hops(payments, bucket, hot_rows), min_km, max_kmh)
+def geo_velocity(payments: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0, bucket: str = "minute", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Impossible travel: hops of at least ``min_km`` faster than ``max_kmh``,
+    with the further columns of the later payment named in ``carry``."""
+    return flag_hops(consecutive_hops(payments, bucket, carry), min_km, max_kmh, carry)
 
 
-def flag_hops(hops: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0) -> DataFrame:
+def flag_hops(hops: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0, carry: tuple[str, ...] = ()) -> DataFrame:
     """Keep the hops of at least ``min_km`` faster than ``max_kmh``.
 
     Distance is haversine on a 6371 km sphere; elapsed time is floored at
@@ -324,6 +309,7 @@ def flag_hops(hops: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0) -
             "city",
             dist.alias("distance_km"),
             (dist / (seconds / F.lit(3600.0))).alias("speed_kmh"),
+            *carry,
         )
         .where((F.col("distance_km") >= F.lit(min_km)) & (F.col("speed_kmh") > F.lit(max_kmh)))
     )

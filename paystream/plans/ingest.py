@@ -84,7 +84,6 @@ def landing_table(spark: SparkSession, tables_dir: str, database: str = "paystre
     """Create or replace the typed landing table from the raw payments."""
     root = run_dir(spark, "landing-table")
     rows = read_table(spark, tables_dir, "payments")
-    L.create_landing_table(spark, rows, database, "raw_payments", root)
     return L.create_landing_table(spark, rows, database, "raw_payments", root)
 
 

@@ -187,7 +187,7 @@ def materialize_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "explanations")
     store = ExplanationStore(spark, f"{root}/store")
     store.seed(read_table(spark, tables_dir, "alert_store"))
-    alerts = _chain(spark, tables_dir).alerts
+    alerts = _written(_chain(spark, tables_dir).alerts, f"{root}/alerts")
     store.append_alerts(alerts, A.TEMPLATE_VERSION, utc_now(), f"{root}/batch-1")
     _expect_nothing(store.append_alerts(alerts, A.TEMPLATE_VERSION, utc_now(), f"{root}/batch-2"), "explanation store")
     return store.read()
@@ -228,7 +228,7 @@ def geo_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     in a new alert table; a rerun over the same payments must add nothing."""
     root = run_dir(spark, "geo-alerts")
     table = GeoAlertTable(spark, f"{root}/table")
-    flagged = A.geo_alerts(M.geo_velocity(read_table(spark, tables_dir, "payments")))
+    flagged = _written(A.geo_alerts(M.geo_velocity(read_table(spark, tables_dir, "payments"))), f"{root}/flagged")
     table.append_new(flagged, f"{root}/batch-1")
     _expect_nothing(table.append_new(flagged, f"{root}/batch-2"), "geo alert table")
     return table.read()
@@ -246,20 +246,23 @@ def staged_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = ExplanationStore(spark, f"{root}/store")
     store.seed(read_table(spark, tables_dir, "alert_store"))
 
-    def run(tag: str) -> tuple[int, DataFrame]:
-        loaded = load_staged(spark, staged, zone, tag)
-        landed = L.read_landing(spark, zone.landing)
-        alerts = merchant_chain(landed).alerts
-        return loaded, store.append_alerts(alerts, A.TEMPLATE_VERSION, utc_now(), f"{root}/alerts-{tag}")
-
-    _, added = run("run-1")
-    loaded_again, added_again = run("run-2")
+    load_staged(spark, staged, zone, "run-1")
+    alerts = _written(merchant_chain(L.read_landing(spark, zone.landing)).alerts, f"{root}/alerts")
+    added = store.append_alerts(alerts, A.TEMPLATE_VERSION, utc_now(), f"{root}/batch-1")
+    loaded_again = load_staged(spark, staged, zone, "run-2")
     if loaded_again:
         raise RuntimeError(f"second load over the same files added {loaded_again} rows")
-    _expect_nothing(added_again, "explanation store")
+    # nothing was landed since, so the alerts are still the same
+    _expect_nothing(store.append_alerts(alerts, A.TEMPLATE_VERSION, utc_now(), f"{root}/batch-2"), "explanation store")
     return added.select(*A.ALERT_COLUMNS)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Rows written once and read back, for jobs that use them more than once."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _expect_nothing(appended: DataFrame, table: str) -> None:
     n = appended.count()
     if n:

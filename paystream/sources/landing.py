@@ -66,11 +66,16 @@ def as_landing(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA.fields])
 
 
-def clustered_by_event_ts(df: DataFrame, partitions: int | None = None) -> DataFrame:
+#: Rows of one file of a clustered table, about 100 MB.
+FILE_ROWS = 1_000_000
+
+
+def clustered_by_event_ts(df: DataFrame) -> DataFrame:
     """Range-partition rows on event_ts and sort each partition, so every
     output file covers one contiguous time range and its row-group
-    statistics let range reads skip the rest."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    statistics let range reads skip the rest. The number of partitions
+    follows the number of rows, which Parquet footers hold."""
+    n = 1 + df.count() // FILE_ROWS
     return df.repartitionByRange(n, "event_ts").sortWithinPartitions("event_ts")
 
 

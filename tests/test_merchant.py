@@ -33,10 +33,11 @@ def test_merchant_matches_reference_sql(spark, request, job, sql, which):
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_geo_velocity_with_hot_users_split_finely(spark, request, which):
+@pytest.mark.parametrize("bucket", ["second", "day"])
+def test_geo_velocity_is_the_same_with_any_bucket(spark, request, which, bucket):
     from paystream.operators import merchant as M
     from paystream.plans.tables import read_table
 
     tables = request.getfixturevalue(which)
-    hops = M.geo_velocity(read_table(spark, tables, "payments"), hot_rows=3)
+    hops = M.geo_velocity(read_table(spark, tables, "payments"), bucket=bucket)
     assert_same_rows(hops, P.GEO_VELOCITY_SQL, tables)
