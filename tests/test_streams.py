@@ -8,9 +8,11 @@ up to the batch windows.
 """
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paystream.functions.columns import ntz_to_micros
+from paystream.operators import merchant as M
 from paystream.plans import merchant as MP
 from paystream.plans import regional as RP
 from paystream.plans import streams as S
@@ -174,6 +176,33 @@ def test_live_trigger_keeps_the_query_running(spark, odd, tmp_path):
     same(RS.read_sink(spark, folders, "events"), RP.decoded_topic_events(spark, odd))
 
 
+def test_record_repeated_after_the_replay_horizon_is_decoded_once(spark, tmp_path):
+    """Made-up records: one repeats 11 minutes later, one gets its value only then."""
+    from datetime import datetime, timedelta
+
+    value = '{"event_type": "payment_failed", "user_id": "u", "region": "CA", "amount": 1.5, "event_time": 1772409600000}'
+    at, source = datetime(2026, 3, 2, 12), str(tmp_path / "topic")
+    folders = RS.RegionalStreamFolders(str(tmp_path / "streams"))
+    for minutes, records in ((0, [(5, value), (6, None)]), (11, [(5, value), (6, value), (7, value)]), (30, [(5, value), (6, value)])):
+        rows = [("t", 0, offset, "u", text, at + timedelta(minutes=minutes)) for offset, text in records]
+        spark.createDataFrame(rows, RS.RECORD_SCHEMA).write.mode("append").parquet(source)
+        RS.run_regional_streams(spark, spark.readStream.schema(RS.RECORD_SCHEMA).parquet(source), folders, ("events",))
+    assert sorted(r.offset for r in RS.read_sink(spark, folders, "events").collect()) == [5, 6, 7]
+
+
+def test_restarted_travel_pairs_what_was_not_late(spark, sf01, merchant_many):
+    """Over all slices, the flagged hops are those of the payments that were on time."""
+    late = MS.read_sink(spark, merchant_many, "travel_late")
+    assert late.count() > 0
+    payments = spark.read.parquet(f"{sf01}/payments.parquet")
+    columns = ["event_id", "user_id", "merchant_id", "event_ts", "ingested_at"]
+    number = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(1)))
+    located = payments.where("lat IS NOT NULL AND lon IS NOT NULL").withColumn("_n", number)
+    gone = late.select(*columns).withColumn("_n", number).select(*[F.col(c).alias(f"_{c}") for c in [*columns, "_n"]])
+    on_time = located.join(gone, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*columns, "_n"]], "left_anti")
+    same(MS.read_sink(spark, merchant_many, "geo"), M.geo_velocity(on_time).select(*M.GEO_COLUMNS))
+
+
 def test_sink_limited_runs_equal_full_runs(spark, odd, regional_one, merchant_one):
     """A run that starts only the hops one sink depends on writes that sink
     exactly as a run of every hop does."""
