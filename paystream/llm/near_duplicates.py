@@ -6,12 +6,14 @@ several independent trees, texts that share a chosen token meet in one node. A
 node that holds more than ``LEAF`` texts branches again by further tokens,
 chosen by the node so that similar texts keep meeting; a small node is compared
 exhaustively on its sketches. A large node whose texts are nearly all alike would
-never part, so it is cut into blocks instead, and only texts unlike the others
-branch on. What the sketches propose is confirmed on the
-full shingle sets.
+never part, so it is cut into blocks, whose links join most of it to one group.
+The texts outside that group, and those at its edge, then branch on among
+themselves until their nodes are small. What the sketches propose is confirmed on
+the full shingle sets.
 
 A pair at the threshold meets in one tree with probability 0.75, or about 0.6
-after a second branching, so ``TREES`` = 12 trees miss fewer than one in 10,000.
+after a second branching, so ``TREES`` = 12 trees miss fewer than one in 10,000. A text
+whose only links go to a few texts amid a group of many blocks can miss them.
 
 Copies with equal sets are joined first, at no cost in pairs. In a node of many
 similar texts only the links of its maximum spanning forest are confirmed; a
@@ -34,10 +36,8 @@ from paystream.llm.tables import prepared, stored, texts
 #: A link needs LINK_PERCENT * union <= 100 * intersection.
 LINK_PERCENT = 75
 TREES, TOKENS, LEAF = 12, 128, 2048
-#: Levels after which a node that is still large is cut into blocks.
-LEVELS = 6
-#: Mean similarity from which a node's texts are too alike to part: that of a link. Under the second, a text there branches on.
-ALIKE, UNLIKE = 0.75, 0.6
+#: Mean similarity from which a node's texts are too alike to part: that of a link.
+ALIKE = 0.75
 #: Share of equal minwise tokens from which a pair is confirmed: 4.5 standard deviations under the threshold.
 PROPOSED = 0.75 - 4.5 * (0.75 * 0.25 / TOKENS) ** 0.5
 #: Texts of such a node that every one of its blocks holds.
@@ -95,24 +95,55 @@ def _compared(large: DataFrame) -> DataFrame:
     return large.join(means.select("node", "means", alike.alias("alike")), "node").withColumn("near", near).drop("means", "bits")
 
 
-def _leaves(sets: DataFrame) -> DataFrame:
-    """``node, id`` of all small nodes of all trees."""
-    roots = sets.select("id", F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, {_token('t')}))")).alias("node"))
-    level = stored(_sized(roots), "nodes")
-    leaves = level.where(F.col("size") <= LEAF).select("node", "id")
-    for depth in range(1, LEVELS + 1):
-        large = level.where(F.col("size") > LEAF)
-        if large.isEmpty():
-            return leaves
-        large = stored(_compared(large.join(sets.select("id", "tokens", "bits"), "id")), "large-nodes")
-        leaves = leaves.union(_blocks(large.where(F.col("alike") >= ALIKE)))
-        large = large.where((F.col("alike") < ALIKE) | (F.col("near") < UNLIKE))
-        # one child by a token that the node chooses, and for a third of the nodes a second: 1 / 0.75 on average
-        chosen = F.expr(f"transform(filter(array(0, 1), k -> k = 0 OR pmod(xxhash64(node, {depth}), 3) = 0),"
-                        f" k -> xxhash64(node, k, {_token(f'pmod(xxhash64(k, node, {depth}), {TOKENS})')}))")
-        level = stored(_sized(large.select("id", F.explode(chosen).alias("node"))), "nodes")
+def _children(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Branch nodes by a token that each chooses, and a third of them by a second: 1 / 0.75 on average."""
+    chosen = F.expr("transform(filter(array(0, 1), k -> k = 0 OR pmod(xxhash64(node), 3) = 0),"
+                    f" k -> xxhash64(node, k, {_token(f'pmod(xxhash64(k, node), {TOKENS})')}))")
+    return _sized(large.select("node", "id").join(sets.select("id", "tokens"), "id").select("id", F.explode(chosen).alias("node")))
+
+
+def _branched(level: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Branch nodes until each is small or its texts are too alike to part.
+
+    Returns ``node, id`` of the small ones and ``node, id, size, near`` of the others, if any.
+    """
+    leaves, alike = level.where(F.col("size") <= LEAF).select("node", "id"), None
+    while not (large := level.where(F.col("size") > LEAF)).isEmpty():
+        large = stored(_compared(large.join(sets.select("id", "bits"), "id")), "large-nodes")
+        whole = large.where(F.col("alike") >= ALIKE).select("node", "id", "size", "near")
+        if not whole.isEmpty():
+            alike = alike.union(whole) if alike else whole
+        level = stored(_children(large.where(F.col("alike") < ALIKE), sets), "nodes")
         leaves = leaves.union(level.where(F.col("size") <= LEAF).select("node", "id"))
-    return leaves.union(_blocks(level.where(F.col("size") > LEAF)))
+    return leaves, alike
+
+
+def _outside(alike: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Nodes of the texts that may have links apart from their node's largest group.
+
+    These are the texts outside that group, and those in it that are less like
+    the node's texts than linked ones are. Where they are many, they branch at once.
+    """
+    grouped = alike.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    largest = grouped.groupBy("node", "group").agg(F.count("*").alias("members")).groupBy("node").agg(F.max_by("group", F.struct("members", "group")).alias("largest"))
+    rest = grouped.join(largest, "node").where((F.col("group") != F.col("largest")) | (F.col("near") < ALIKE))
+    rest = stored(_sized(rest.select("id", F.xxhash64("node", F.lit("outside")).alias("node"))), "nodes")
+    return stored(rest.where(F.col("size") <= LEAF).select("node", "id", "size").union(
+        _children(rest.where(F.col("size") > LEAF), sets).select("node", "id", "size")), "nodes")
+
+
+def _leaves_and_links(sets: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, id`` of all small nodes and blocks of all trees, and the links of their spanning forests."""
+    roots = sets.select("id", F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, {_token('t')}))")).alias("node"))
+    level, leaves, links = stored(_sized(roots), "nodes"), None, None
+    while True:
+        small, alike = _branched(level, sets)
+        new = stored(small.union(_blocks(alike)) if alike else small, "leaves")
+        found = _first_links(new, sets, docs)
+        leaves, links = (leaves.union(new), links.union(found)) if leaves else (new, found)
+        if not alike:
+            return leaves, links
+        level = _outside(alike, components(links), sets)
 
 
 def _blocks(large: DataFrame) -> DataFrame:
@@ -293,8 +324,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, sum long, mix long, tokens binary, bits long"), "sketches")
     some = sketched.where("n_shingles > 0")
     sets = stored(some.groupBy("n_shingles", "sum", "mix").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"), F.first("bits").alias("bits")), "sets")
-    leaves = stored(_leaves(sets), "leaves")
-    links = _first_links(leaves, sets, docs)
+    leaves, links = _leaves_and_links(sets, docs)
     groups = components(links)
     grouped = leaves.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("group"))
     several = grouped.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("node")

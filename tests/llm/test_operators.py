@@ -64,6 +64,22 @@ def test_large_nodes_keep_their_links(spark, monkeypatch):
     assert {r.component_id for r in groups} == {0, 99}
 
 
+def test_pairs_beside_a_large_family_are_linked(spark, monkeypatch):
+    """Made-up pairs that match each other, but not the many near copies that they resemble."""
+    monkeypatch.setattr(near_duplicates, "LEAF", 8)
+    base = prose(7, 400).split()
+
+    def edited(words: dict[int, str]) -> str:
+        return " ".join(words.get(i, w) for i, w in enumerate(base))
+
+    texts = [(i, edited({i % 390: f"own{i}"})) for i in range(600)]
+    for pair in range(12):
+        places = range(pair * 2, 400, 33)
+        texts += [(1000 + 2 * pair + side, edited({p: f"pair{pair}-{p}-{side if k < 9 else 0}" for k, p in enumerate(places)})) for side in (0, 1)]
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert groups == {i: 0 if i < 1000 else i - i % 2 for i, _ in texts}
+
+
 def test_word_ids_equal_whole_text_ids():
     tokens, path = TextTokens(tokenizer_path()), tokenizer_path()
     for text in ["It's DON'T İ, ΟΔΟΣ. ǰ e\u0301! <|endoftext|>. <|EndOfText|>", "\x1ca\r\nb\u00a0c", "Straße!!? 123 ½ 漢字", "", " "]:
