@@ -5,7 +5,7 @@ above it, fewer with each level. A container's points are discounted by the
 share of its text that stands in links. The best container is kept, with those
 of its siblings that score well too. Menus, headers, footers, side bars,
 notices, adverts, forms, scripts, styles and reader comments are left out
-wherever they stand.
+wherever they stand, unless the article itself stands in them.
 """
 
 from __future__ import annotations
@@ -33,12 +33,15 @@ _BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details"
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that end where another one like them begins.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Words in class, id or role that mark what surrounds an article.
-_AROUND = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_AROUND_WORDS = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies disqus footer gdpr header login
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+#: Whole names in class, id or role that mark what surrounds an article.
+_AROUND_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies disqus footer gdpr header login
 menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promotion related replies responses share sharing sidebar signup
-social sponsor sponsored subscribe toolbar widget contentinfo complementary search""".split())
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+social sponsor sponsored subscribe toolbar widget contentinfo complementary search
+ad-banner ad-container ad-slot ad-unit ad-wrapper comment-list comment-section comments-area comments-section cookie-banner cookie-bar cookie-consent cookie-notice cookie-popup
+disqus_thread main-menu main-nav nav-bar nav-menu newsletter-signup page-footer page-header related-articles related-posts share-buttons sharing-buttons side-bar site-footer
+site-header site-nav social-links social-share widget-area""".split())
+_UNSHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 #: Share of the best score from which a sibling is kept.
 SIBLING = 0.2
@@ -49,8 +52,16 @@ def _around(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    names = " ".join(a or b or c for a, b, c in _AROUND.findall(attributes)).lower()
-    return bool(_AROUND_WORDS & set(re.split(r"[^a-z]+", names))) or bool(_HIDDEN.search(attributes))
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value).lower())
+    names = " ".join(values.get(a, "") for a in ("class", "id", "role")).split()
+    return (not _AROUND_NAMES.isdisjoint(names) or values.get("hidden", "false") != "false" or values.get("aria-hidden") == "true"
+            or bool(_UNSHOWN.search(values.get("style", ""))))
+
+
+def _points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, linked / len(text)))
 
 
 class _Page:
@@ -78,7 +89,7 @@ class _Page:
         self._close()
 
     def _text(self, raw: str) -> None:
-        if raw and not self.outside[self.open[-1]]:
+        if raw:
             self.words.append(raw)
             if self.link:
                 self.linked.append(raw)
@@ -107,7 +118,7 @@ class _Page:
         self.open.append(len(self.tags))
         self.parents.append(up)
         self.tags.append(tag)
-        self.outside.append(self.outside[up] or _around(tag, attributes))
+        self.outside.append(_around(tag, attributes))
 
     def _end(self, tag: str) -> None:
         if tag == "a":
@@ -118,13 +129,37 @@ class _Page:
                 del self.open[k:]
                 return
 
+    def _leave_out(self) -> None:
+        """Drop the blocks of what surrounds the article.
+
+        A container that holds the page's richest article or main stays, and on a
+        page with neither elsewhere one that holds most of the points.
+        """
+        n = len(self.tags)
+        held = [0.0] * n
+        for at, text, linked in self.blocks:
+            held[at] += _points(text, linked)
+        for i in range(n - 1, 0, -1):
+            held[self.parents[i]] += held[i]
+        articles = [i for i in range(n) if self.tags[i] in ("article", "main") and held[i]]
+        node, holds = max(articles, key=lambda i: (held[i], -i), default=-1), set()
+        while node >= 0:
+            holds.add(node)
+            node = self.parents[node]
+        dropped = [False] * n
+        for i in range(1, n):
+            stays = i in holds if articles else held[i] > held[0] / 2
+            dropped[i] = dropped[self.parents[i]] or self.outside[i] and not stays
+        self.blocks = [b for b in self.blocks if not dropped[b[0]]]
+
     def main_text(self) -> str:
+        self._leave_out()
         n = len(self.tags)
         points, length, links = [0.0] * n, [0] * n, [0] * n
         for at, text, linked in self.blocks:
             # a paragraph's own element is no container
             up = self.parents[at] if self.tags[at] in ("p", "li", "pre", "blockquote", "td", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6") else at
-            given = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1, linked / len(text)))
+            given = _points(text, linked)
             share, node = 1.0, up
             while node >= 0 and share > 0.01:
                 points[node] += given * share

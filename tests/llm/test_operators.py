@@ -182,6 +182,14 @@ def test_main_text(spark):
     assert sorted((r.page_id, r.text) for r in main_text.page_texts(pages).collect())[:3] == [(1, ""), (2, ""), (2, "only")]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="overflow-hidden"', 'div style="overflow:hidden"', 'div class="content-sidebar-wrap"', 'div class="has-sidebar"', "form", 'div class="widget"'])
+def test_main_text_inside_wrappers(wrapper):
+    article = "<h1>Title</h1><p>First, with words.</p><p>Second, with more.</p>"
+    for inner in (article, f"<article>{article}</article>"):
+        page = f'<body><{wrapper}>{inner}<div hidden>Unseen</div><p style="color:red; display: none">Unseen</p></{wrapper.split()[0]}><div class="ad">Buy</div></body>'
+        assert main_text.main_text(page) == "Title\n\nFirst, with words.\n\nSecond, with more."
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
