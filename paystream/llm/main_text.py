@@ -2,8 +2,9 @@
 
 Each paragraph gives points for its length and its commas to the containers
 above it, fewer with each level. A container's points are discounted by the
-share of its text that stands in links. The best container is kept, with those
-of its siblings that score well too. Menus, headers, footers, side bars,
+share of its text that stands in links. The whole article or main around the best
+container is kept; without one, the container and its siblings that are no menus.
+Menus, headers, footers, side bars,
 notices, adverts, forms, scripts, styles and reader comments are left out
 wherever they stand, unless the article itself stands in them.
 """
@@ -43,8 +44,8 @@ disqus_thread main-menu main-nav nav-bar nav-menu newsletter-signup page-footer
 site-header site-nav social-links social-share widget-area""".split())
 _UNSHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
-#: Share of the best score from which a sibling is kept.
-SIBLING = 0.2
+#: Share of text in links from which a sibling of the best container is a menu.
+MENU = 0.5
 
 
 def _around(tag: str, attributes: str) -> bool:
@@ -171,14 +172,17 @@ class _Page:
                 node = self.parents[node]
         score = [p * (1 - k / m) if m else 0.0 for p, k, m in zip(points, links, length)]
         best = max(range(n), key=lambda i: (score[i], -i))
-        kept = {best} | {i for i in range(1, n) if best and self.parents[i] == self.parents[best] and (
-            score[i] >= SIBLING * score[best] or self.tags[i] in ("p", "h1", "h2") and links[i] < 0.3 * max(1, length[i]))}
+        node, whole = best, 0
+        while node > 0:
+            whole = node if self.tags[node] in ("article", "main") else whole
+            node = self.parents[node]
+        kept = {whole} if whole else {best} | {i for i in range(1, n) if best and self.parents[i] == self.parents[best] and links[i] < MENU * length[i]}
         out = []
-        for at, text, linked in self.blocks:
+        for at, text, _ in self.blocks:
             node = at
             while node >= 0 and node not in kept:
                 node = self.parents[node]
-            if node >= 0 and not (linked >= 0.9 * len(text) and self.tags[at] in ("li", "td", "div")):
+            if node >= 0:
                 out.append(text)
         return "\n\n".join(out)
 

@@ -190,6 +190,14 @@ def test_main_text_inside_wrappers(wrapper):
         assert main_text.main_text(page) == "Title\n\nFirst, with words.\n\nSecond, with more."
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_main_text_keeps_short_parts_beside_a_long_section(around):
+    long = "<p>Many words, and commas, in a row, again, and again.</p>" * 9
+    page = f"""<body><ul><li><a href=/>Home</a></ul><{around}><section>{long}</section><h3>Short</h3><section><p>Brief.</p></section><ul><li>item</ul><table><tr><td>cell</table>
+    <blockquote>Quoted</blockquote><section><h4>References</h4><p>See these.</p><ul><li><a href=/a>Source</a></ul></section></{around}></body>"""
+    assert main_text.main_text(page).split("\n\n")[9:] == ["Short", "Brief.", "item", "cell", "Quoted", "References", "See these.", "Source"]
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
