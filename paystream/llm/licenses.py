@@ -1,7 +1,8 @@
 """Licence notices in documents: exact phrases, and near copies of known notices.
 
 Near copies are found by an exact set-similarity join between the lines of all
-documents and the notices below. A line matches when it holds at least 80% of a
+documents and the notices below. As notices are often wrapped, overlapping windows
+of words that run across line breaks are joined like lines. A line matches when it holds at least 80% of a
 notice's words. The words of the notices are put in order of how many lines hold
 them, rarest first. A matching line must hold one of a notice's first few words
 in this order, must have enough words, and must have enough words left after the
@@ -22,6 +23,9 @@ from paystream.llm.tables import stored, texts
 #: Share of a notice's different words that a line must hold.
 CONTAINED = 0.8
 
+#: Words of a window over a text, and from one window's start to the next: a notice of up to 36 words lies whole in one.
+WINDOW, STEP = 48, 12
+
 #: Phrases whose every place is counted, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -75,10 +79,17 @@ def _notices(docs: DataFrame) -> DataFrame:
     notices = notices.withColumn("need", F.ceil(F.size("words") * CONTAINED))
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, text in NOTICES for w in text.split()})])
     least = min(math.ceil(CONTAINED * len(set(text.split()))) for _, text in NOTICES)
-    # only words of notices can count, so a line is kept as those it holds
-    lines = stored(docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-                   .select("doc_id", "line", F.array_intersect(F.split(F.lower("raw"), _GAP), vocabulary).alias("held"))
-                   .where(F.size("held") >= least), "lines")
+    # only words of notices can count; a text without enough of them for any notice can't hold one in a part
+    held = F.array_intersect(F.split(F.lower("text"), _GAP), vocabulary)
+    sets = [sorted(set(text.split())) for _, text in NOTICES]
+    # as an array's element, the held words are computed once for all notices
+    able = F.exists(F.array(held), lambda h: reduce(Column.__or__, [F.size(F.array_intersect(h, F.array(*map(F.lit, s)))) >= math.ceil(CONTAINED * len(s)) for s in sets]))
+    some = stored(docs.where(able).select("doc_id", "text"), "noticed")
+    words = some.select("doc_id", F.filter(F.split(F.lower("text"), _GAP), lambda w: w != "").alias("words"))
+    windows = F.transform(F.sequence(F.lit(0), F.size("words"), F.lit(STEP)), lambda i: F.slice("words", i + 1, WINDOW))
+    parts = (some.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw")).select("doc_id", "line", F.split(F.lower("raw"), _GAP).alias("part"))
+             .union(words.select("doc_id", F.posexplode(windows).alias("line", "part")).withColumn("line", -1 - F.col("line"))))
+    lines = stored(parts.select("doc_id", "line", F.array_intersect("part", vocabulary).alias("held")).where(F.size("held") >= least), "lines")
     often = lines.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("lines"))
     rarest = Window.partitionBy("notice").orderBy(F.coalesce("lines", F.lit(0)), "word")
     index = (notices.select("*", F.explode("words").alias("word")).join(often, "word", "left").withColumn("place", F.row_number().over(rarest))
@@ -86,8 +97,11 @@ def _notices(docs: DataFrame) -> DataFrame:
     met = (lines.select("*", F.explode("held").alias("word")).join(F.broadcast(index), "word").where(F.size("held") >= F.col("need"))
            .groupBy("doc_id", "line", "notice").agg(F.first("label").alias("label"), F.first("words").alias("words"), F.first("held").alias("held"), F.first("need").alias("need"))
            .withColumn("both", F.size(F.array_intersect("held", "words"))).where(F.col("both") >= F.col("need")))
-    # a line is named after the notice of which it holds most words
-    best = met.groupBy("doc_id", "line").agg(F.max(F.struct("both", (F.col("both") / F.size("words")).alias("share"), "label")).alias("best"))
+    # a notice that is met only by the words of a better matching one doesn't count
+    found = met.groupBy("doc_id", "line").agg(F.collect_list(F.struct("both", (F.col("both") / F.size("words")).alias("share"), "label", "words", "need")).alias("found"))
+    better = F.expr("filter(found, m -> NOT exists(found, o -> struct(o.both, o.share, o.label) > struct(m.both, m.share, m.label)"
+                    " AND size(array_intersect(o.words, m.words)) >= m.need))")
+    best = found.select("doc_id", F.explode(better).alias("best"))
     return best.groupBy(F.col("doc_id").alias("noticed")).agg(F.collect_set("best.label").alias("near"), F.max("best.share").alias("contained"))
 
 

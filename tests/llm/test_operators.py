@@ -160,6 +160,21 @@ def test_licences(spark, docs, nothing):
     assert licenses.licence_labels(docs).count() == docs.count() and licenses.licence_labels(nothing).count() == 0
 
 
+def test_wrapped_licence_notices(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation"""
+    lgpl, before = "Licensed under the GNU Lesser\nGeneral Public License,\nversion 3.", prose(8, 100) + "\n"
+    texts = [(1, mit), (2, before + bsd), (3, before + gpl), (4, before + lgpl + "\n" + before), (5, f"{mit}\n\n{bsd}"), (6, before)]
+    found = licenses.licence_labels(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {1: "mit", 2: "bsd", 3: "gpl", 4: "lgpl", 5: "bsd,mit", 6: ""}
+
+
 def test_url_verdicts(spark):
     bad = [(i, f"http://spam.net/{i}") for i in range(40)]
     good = [(100 + i, f"http://fine.net/{i}") for i in range(40)]
