@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystream.llm import licenses, main_text, merkle, near_duplicates, packing, source_mix, token_files, toxicity, url_reputation, vector_graph
+from paystream.llm import (decontamination, importance, licenses, main_text, merkle, near_duplicates, packing, source_mix, token_files, toxicity,
+                           url_reputation, vector_graph, whitening)
 from paystream.session import table_path
 
 #: One vector in so many is a query of the neighbour search.
@@ -65,3 +66,21 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document a mix by source weights takes."""
     return source_mix.source_mix(_table(spark, tables_dir, "documents")).drop("copies")
+
+
+def document_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the sample drawn by it."""
+    return importance.importance_sample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four strongest components, whitened."""
+    return whitening.whitened(_table(spark, tables_dir, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
+
+
+def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in the benchmark, and a digest of the items that hold them."""
+    found = decontamination.benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
