@@ -21,6 +21,7 @@ from paystream.streaming import ingest as IS
 from paystream.streaming import merchant as MS
 from paystream.streaming import regional as RS
 from paystream.streaming.batches import finish
+from paystream.streaming.corrected import CorrectedWindows
 from paystream.streaming.replay import ArrivalReplay
 
 # Arrival slices of a replayed table; each slice is one or more micro-batches.
@@ -113,6 +114,28 @@ def stream_merchant_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("features",)), "features")
 
 
+def stream_corrected_windows(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
+    """Merchant minutes kept right as payments land in ingested_at order (NULL
+    last), however late; the stream restarts after every slice."""
+    root = run_dir(spark, "corrected-windows")
+    payments = read_table(spark, tables_dir, "payments")
+    replay = ArrivalReplay(spark, payments, F.unix_micros(F.col("ingested_at").cast("timestamp")), f"{root}/replay", slices)
+    for i in range(replay.slices):
+        replay.append(i)
+        finish([CorrectedWindows(spark, f"{root}/features").start(replay.stream())])
+    return CorrectedWindows(spark, f"{root}/features").read()
+
+
+CORRECTED_WINDOWS_SQL = """
+SELECT merchant_id, date_trunc('minute', event_ts) AS window_start,
+       count(*) AS txn_count, count(*) FILTER (status = 'DECLINED') AS declined_count,
+       count(*) FILTER (status = 'DECLINED') / count(*)::DOUBLE AS decline_rate,
+       sum(amount)::DECIMAL(22, 2) AS total_amount,
+       count(*) FILTER (ingested_at IS NULL OR ingested_at > date_trunc('minute', event_ts) + INTERVAL 70 SECOND) AS late_count
+FROM payments GROUP BY ALL
+"""
+
+
 def stream_merchant_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MS.read_sink(spark, merchant_streams(spark, tables_dir, sinks=("late",)), "late")
 
