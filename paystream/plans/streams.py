@@ -89,7 +89,7 @@ def merchant_streams(spark: SparkSession, tables_dir: str, slices: int = REPLAY_
     payments = read_table(spark, tables_dir, "payments")
     replay = ArrivalReplay(spark, payments, F.unix_micros(F.col("ingested_at").cast("timestamp")), f"{root}/replay", slices)
     thresholds = None
-    if not sinks or any("outlier" in MS.SINK_QUERIES[s] for s in sinks):
+    if not sinks or any("outliers" in MS.SINK_PARTS[s][0] for s in sinks):
         M.amount_thresholds(payments).write.mode("overwrite").parquet(f"{root}/thresholds")
         thresholds = spark.read.parquet(f"{root}/thresholds")
     stored = read_table(spark, tables_dir, "alert_store")
@@ -99,14 +99,14 @@ def merchant_streams(spark: SparkSession, tables_dir: str, slices: int = REPLAY_
     for i in range(replay.slices):
         replay.append(i)
         MS.run_merchant_streams(spark, replay.stream(), thresholds, folders, store, stored, sinks)
-    if not sinks or "geo" in sinks:
+    if sinks and "geo" in sinks:
         # the history is over: a later payment of no one lets the last positions pass the watermark
         last = payments.agg(F.max("event_ts").alias("event_ts")).select(
             (F.col("event_ts") + F.expr("INTERVAL 1 MINUTE")).alias("event_ts"), F.lit(0.0).alias("lat"), F.lit(0.0).alias("lon"), F.lit("").alias("user_id"))
         closing = last.where("event_ts IS NOT NULL").select(*[
             (F.col(f.name) if f.name in last.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in payments.schema])
         closing.write.mode("append").parquet(replay.source)
-        finish([MS.geo_stream(spark, replay.stream(), folders)])
+        MS.run_merchant_streams(spark, replay.stream(), thresholds, folders, store, stored, sinks)
     return folders
 
 

@@ -99,6 +99,15 @@ def undecodable_records(records: DataFrame) -> DataFrame:
     return p.where(bad).select(*RECORD_KEY, "record_value")
 
 
+def with_events(records: DataFrame) -> DataFrame:
+    """Every record with the columns of its event, which are NULL unless ``decodable``."""
+    value = whole_json(F.col("record_value"), EVENT_VALUE_SCHEMA)
+    ms, ok = F.col("v.event_time"), F.col("decodable")
+    event = {"event_type": F.col("v.event_type"), "user_id": F.col("v.user_id"), "region": F.col("v.region"), "amount": parse_amount(F.col("v.amount")),
+             "event_time": ms, "event_ts": ms_to_ntz(F.when(ok, ms))}
+    return records.withColumn("v", value).withColumn("decodable", _decodable(ms)).withColumns({n: F.when(ok, c) for n, c in event.items()}).drop("v")
+
+
 def first_readable(records: DataFrame) -> DataFrame:
     """One listing per (topic, partition, offset) for decoding: the earliest
     one with a value, or the earliest one when no listing has a value. A

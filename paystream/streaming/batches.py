@@ -1,20 +1,24 @@
-"""Micro-batch building blocks: idempotent batch sinks, versioned state
-tables, a late-row report that follows Spark's watermark rule, and running a
-query over what is available now.
+"""Micro-batch building blocks: sinks, and running a query over what is
+available now.
+
+A query that writes several kinds of rows writes them to one folder, partitioned
+by ``kind``. Spark's file sink commits a micro-batch as a whole, so whoever reads
+one kind of a batch finds the others as well, and each row once.
 
 A ``foreachBatch`` function may run again for the same batch id after a
-failure. Every write here is keyed by the batch id and replaces what an
+failure. Its writes are keyed by the batch id and replace what an
 earlier attempt of that batch wrote, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH = "batch_id"
+KIND = "kind"
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -61,97 +65,28 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-class VersionedState:
-    """A state table with one version per batch id. Batch ``n`` reads the
-    latest version below ``n`` and writes version ``n``, so a replay of
-    batch ``n`` starts from the same state again. Versions older than the
-    previous batch are dropped once the same process has written a newer
-    one; versions left by earlier processes are kept."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self._written: set[int] = set()
-
-    def before(self, batch_id: int) -> DataFrame:
-        earlier = [v for v in _versions(self.spark, self.path) if v < batch_id]
-        if not earlier:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={earlier[-1]}")
-
-    def write(self, batch_id: int, df: DataFrame) -> DataFrame:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        self._written.add(batch_id)
-        # Versions this process wrote and no later batch can need again.
-        for v in sorted(self._written):
-            if v < batch_id - 1:
-                self._drop(v)
-                self._written.discard(v)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={batch_id}")
-
-    def _drop(self, version: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={version}")
-        p.getFileSystem(conf).delete(p, True)
-
-
-MAX_EVENT = T.StructType([T.StructField("max_event_ms", T.LongType())])
-
-
-class LateRowReport:
-    """Rows a watermarked window aggregate leaves out, batch by batch.
-
-    Spark's watermark for a micro-batch is the largest event time of all
-    earlier batches minus the delay; a windowed aggregate drops a row whose
-    window ends at or before it. This report keeps that largest event time
-    as a one-row versioned state and writes, per batch, each dropped row
-    with ``lateness_ms`` = watermark - window end.
-    """
+def start_kinds(rows: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that writes rows of several kinds, each once."""
+    return start_query(rows.writeStream.format("parquet").partitionBy(KIND).option("path", path).outputMode("append"), checkpoint, every)
+
+
+def _kind(rows: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
+    return rows.where(F.col(KIND) == kind).select(*schema.fieldNames())
+
+
+def _with_kind(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(KIND, T.StringType())])
+
+
+def read_kind(spark: SparkSession, path: str, kind: str, schema: T.StructType) -> DataFrame:
+    """The rows of one kind written so far."""
+    from paystream.sources.landing import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return _kind(spark.read.schema(_with_kind(schema)).parquet(path), kind, schema)
 
-    def __init__(self, spark: SparkSession, root: str, delay_ms: int):
-        self.state = VersionedState(spark, f"{root.rstrip('/')}/max_event", MAX_EVENT)
-        self.sink = f"{root.rstrip('/')}/late"
-        self.delay_ms = delay_ms
-
-    def process(self, batch: DataFrame, batch_id: int, event_ms: Column, window_end_ms: Column, columns: list[Column]) -> None:
-        batch = batch.persist()
-        prev = self.state.before(batch_id).collect()
-        seen = prev[0]["max_event_ms"] if prev else None
-        here = batch.select(event_ms.alias("_e"), window_end_ms.alias("_end"), *columns)
-        if seen is not None:
-            mark = seen - self.delay_ms
-            late = here.where(F.col("_end") <= F.lit(mark)).select(
-                *[c for c in here.columns if c not in ("_e", "_end")],
-                (F.lit(mark) - F.col("_end")).cast("bigint").alias("lateness_ms"),
-            )
-        else:
-            late = here.where(F.lit(False)).select(
-                *[c for c in here.columns if c not in ("_e", "_end")], F.lit(0).cast("bigint").alias("lateness_ms")
-            )
-        write_batch(late, self.sink, batch_id)
-        top = batch.agg(F.max(event_ms).alias("m")).collect()[0]["m"]
-        values = [v for v in (seen, top) if v is not None]
-        new = max(values) if values else None
-        self.state.write(batch_id, batch.sparkSession.createDataFrame([(new,)], MAX_EVENT))
-        batch.unpersist()
-
-    def rows(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        return read_batches(spark, self.sink, schema)
 
+def stream_kind(spark: SparkSession, path: str, kind: str, schema: T.StructType) -> DataFrame:
+    """The rows of one kind as a stream."""
+    return _kind(spark.readStream.schema(_with_kind(schema)).parquet(path), kind, schema)

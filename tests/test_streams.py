@@ -117,7 +117,8 @@ def test_merchant_one_batch_equals_batch_jobs(spark, odd, merchant_one):
     )
     same(MS.read_sink(spark, f, "declines"), closed(MP.merchant_decline_storms(spark, odd), mark, 1))
     same(MS.read_sink(spark, f, "outliers"), MP.merchant_amount_outliers(spark, odd))
-    same(MS.read_sink(spark, f, "geo"), MP.impossible_travel(spark, odd))
+    # the last hops wait for a later payment, which ends a replay of travel alone
+    same(MS.read_sink(spark, S.merchant_streams(spark, odd, slices=1, sinks=("geo",)), "geo"), MP.impossible_travel(spark, odd))
     assert MS.read_sink(spark, f, "travel_late").count() == 0
     alerts = closed(MP.merchant_unexplained(spark, odd), mark, 1)
     same(MS.read_sink(spark, f, "alerts"), alerts)
@@ -190,9 +191,10 @@ def test_record_repeated_after_the_replay_horizon_is_decoded_once(spark, tmp_pat
     assert sorted(r.offset for r in RS.read_sink(spark, folders, "events").collect()) == [5, 6, 7]
 
 
-def test_restarted_travel_pairs_what_was_not_late(spark, sf01, merchant_many):
+def test_restarted_travel_pairs_what_was_not_late(spark, sf01):
     """Over all slices, the flagged hops are those of the payments that were on time."""
-    late = MS.read_sink(spark, merchant_many, "travel_late")
+    travel = S.merchant_streams(spark, sf01, slices=4, sinks=("geo",))
+    late = MS.read_sink(spark, travel, "travel_late")
     assert late.count() > 0
     payments = spark.read.parquet(f"{sf01}/payments.parquet")
     columns = ["event_id", "user_id", "merchant_id", "event_ts", "ingested_at"]
@@ -200,7 +202,7 @@ def test_restarted_travel_pairs_what_was_not_late(spark, sf01, merchant_many):
     located = payments.where("lat IS NOT NULL AND lon IS NOT NULL").withColumn("_n", number)
     gone = late.select(*columns).withColumn("_n", number).select(*[F.col(c).alias(f"_{c}") for c in [*columns, "_n"]])
     on_time = located.join(gone, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*columns, "_n"]], "left_anti")
-    same(MS.read_sink(spark, merchant_many, "geo"), M.geo_velocity(on_time).select(*M.GEO_COLUMNS))
+    same(MS.read_sink(spark, travel, "geo"), M.geo_velocity(on_time).select(*M.GEO_COLUMNS))
 
 
 def test_sink_limited_runs_equal_full_runs(spark, odd, regional_one, merchant_one):
@@ -209,10 +211,41 @@ def test_sink_limited_runs_equal_full_runs(spark, odd, regional_one, merchant_on
     for sink in ("windows", "late", "actions"):
         part = S.regional_streams(spark, odd, slices=1, sinks=(sink,))
         same(RS.read_sink(spark, part, sink), RS.read_sink(spark, regional_one, sink))
-    late_only = S.regional_streams(spark, odd, slices=1, sinks=("late",))
-    assert not path_exists(spark, late_only.windows)
-    for sink in ("features", "geo", "declines"):
+    events_only = S.regional_streams(spark, odd, slices=1, sinks=("events",))
+    assert not path_exists(spark, events_only.closed)
+    for sink in ("features", "travel_late", "declines"):
         part = S.merchant_streams(spark, odd, slices=1, sinks=(sink,))
         a = MS.read_sink(spark, part, sink)
         b = MS.read_sink(spark, merchant_one, sink)
         same(a, b)
+
+
+def test_running_query_reports_exactly_what_its_windows_miss(spark, tmp_path):
+    """Made-up payments arrive in files, some of them late, while the query keeps running."""
+    from datetime import datetime, timedelta
+
+    from paystream.sources.landing import LANDING_SCHEMA
+
+    noon, source, folders = datetime(2026, 3, 2, 12), str(tmp_path / "payments"), MS.MerchantStreamFolders(str(tmp_path / "streams"))
+    files = [[0, 30, 70], [5, 200, 61], [6, 71, 150, 195, 400], [199, 201, 390], [389, 100, 1000], [399, 991, 5], [2000]]
+
+    def land(number: int) -> None:
+        rows = [(f"{number}-{at}", noon + timedelta(seconds=at), f"u{at % 2}", f"m{at % 3}") for at in files[number]]
+        given = spark.createDataFrame(rows, "event_id string, event_ts timestamp_ntz, user_id string, merchant_id string")
+        fixed = {"amount": F.lit(1), "lat": F.lit(50.0), "lon": F.lit(8.0), "ingested_at": F.col("event_ts")}
+        given.withColumns(fixed).select(*[(F.col(f.name) if f.name in given.columns or f.name in fixed else F.lit(None)).cast(f.dataType).alias(f.name)
+                                          for f in LANDING_SCHEMA]).coalesce(1).write.mode("append").parquet(source)
+
+    land(0)
+    query = MS.signal_stream(spark, MS.landing_stream(spark, source), None, folders, ("windows", "travel"), every="0 seconds")
+    for number in range(1, len(files)):
+        query.processAllAvailable()
+        land(number)
+    query.processAllAvailable()
+    query.stop()
+    late = {r.event_id: r.lateness_ms for r in MS.read_sink(spark, folders, "late").collect()}
+    assert late and min(late.values()) >= 0
+    payments = spark.read.parquet(source)
+    on_time = payments.where(~F.col("event_id").isin(*late) & (F.col("event_ts") < noon + timedelta(seconds=1980)))
+    same(MS.read_sink(spark, folders, "features"), M.merchant_windows(on_time))
+    assert {r.event_id for r in MS.read_sink(spark, folders, "travel_late").collect()} >= set(late)
