@@ -3,8 +3,8 @@
 Each paragraph gives points for its length and its commas to the containers
 above it, fewer with each level. A container's points are discounted by the
 share of its text that stands in links. The whole article or main around the best
-container is kept; without one, the container and its siblings that are no menus.
-Menus, headers, footers, side bars,
+container is kept, with others beside it; without one, the container and its
+siblings that are no menus. A title that stands apart before them is kept as well. Menus, headers, footers, side bars,
 notices, adverts, forms, scripts, styles and reader comments are left out
 wherever they stand, unless the article itself stands in them.
 """
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from paystream.llm.tables import prepared
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# As in browsers, quotes only count after an equals sign, and a tag that never ends takes the rest of the page.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
 _SPACE = re.compile(r"\s+")
 
 #: Elements whose content is not text.
-_RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "math", "object", "canvas"}
+_RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "object", "canvas", "annotation", "annotation-xml"}
 #: Elements that never belong to the main text.
 _OUTSIDE = {"nav", "footer", "aside", "form", "head", "select", "button", "dialog", "menu", "header"}
 #: Elements that end the paragraph before them.
@@ -119,7 +120,9 @@ class _Page:
         self.open.append(len(self.tags))
         self.parents.append(up)
         self.tags.append(tag)
-        self.outside.append(_around(tag, attributes))
+        # an article's own header holds its title
+        own = tag == "header" and "article" in map(self.tags.__getitem__, self.open[:-1])
+        self.outside.append(_around("div" if own else tag, attributes))
 
     def _end(self, tag: str) -> None:
         if tag == "a":
@@ -176,15 +179,18 @@ class _Page:
         while node > 0:
             whole = node if self.tags[node] in ("article", "main") else whole
             node = self.parents[node]
-        kept = {whole} if whole else {best} | {i for i in range(1, n) if best and self.parents[i] == self.parents[best] and links[i] < MENU * length[i]}
-        out = []
-        for at, text, _ in self.blocks:
-            node = at
-            while node >= 0 and node not in kept:
-                node = self.parents[node]
-            if node >= 0:
-                out.append(text)
-        return "\n\n".join(out)
+        top = whole or best
+        beside = {i for i in range(1, n) if top and self.parents[i] == self.parents[top] and links[i] < MENU * length[i]}
+        kept = {top} | {i for i in beside if not whole or self.tags[i] == self.tags[whole]}
+        inside = [i in kept for i in range(n)]
+        for i in range(1, n):
+            inside[i] = inside[i] or inside[self.parents[i]]
+        out = [inside[at] for at, _, _ in self.blocks]
+        titles = [k for k, (at, _, _) in enumerate(self.blocks) if self.tags[at] == "h1"]
+        if any(out) and not any(out[k] for k in titles):
+            # the title may stand apart from the text, before it
+            out[max((k for k in titles if k < out.index(True)), default=out.index(True))] = True
+        return "\n\n".join(text for (_, text, _), stays in zip(self.blocks, out) if stays)
 
 
 def main_text(page: str | None) -> str:

@@ -1,7 +1,8 @@
 """Toxicity scores from a counterfactual-regularised linear classifier.
 
 A text is described by which words and word beginnings it holds, so a new
-ending of a known insult still counts. The classifier is a logistic regression
+ending of a known insult still counts. Scripts without spaces, and words of unusual
+length, are read as overlapping runs of characters too. The classifier is a logistic regression
 whose training adds a second penalty: every labelled text that names a group of
 people is read again with the group's name swapped, and a change of its score
 costs. Neutral mentions of a group therefore carry no weight of their own.
@@ -9,6 +10,7 @@ costs. Neutral mentions of a group therefore carry no weight of their own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,6 +32,11 @@ SWAP_COST, WEIGHT_COST = 4.0, 1e-4
 #: Lengths of word beginnings.
 BEGINNINGS = range(4, 8)
 
+#: Lengths of the runs of characters that are read in scripts without spaces.
+UNSPACED_RUNS = range(2, 5)
+#: In a longer word, another word of these lengths may begin at any place.
+LONG_WORD, HIDDEN_WORDS = 20, range(4, 13)
+
 #: Names of groups of people; a name is swapped for the next one of its line.
 GROUPS = [
     ["women", "men", "girls", "boys"],
@@ -48,10 +55,20 @@ SWAPS = {a: b for names in GROUPS for a, b in zip(names, names[1:] + names[:1])}
 _EDGES = ".,;:!?\"'()[]{}<>|*#%&$-_/\\…«»“”„’‘¿¡"
 
 
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese letters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
 def word_features(word: str) -> list[str]:
-    """The word without case and edge punctuation, and its beginnings."""
-    word = word.lower().strip(_EDGES)[:40]
-    return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) > n)] if word else []
+    """The word without case and edge punctuation, its beginnings, and runs of its characters where words may hide in it."""
+    word = word.lower().strip(_EDGES)
+    found = [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) > n)] if word else []
+    if _UNSPACED.search(word):
+        found += [word[i : i + n] for n in UNSPACED_RUNS for i in range(len(word) - n + 1)]
+    elif len(word) > LONG_WORD:
+        found += [word[i : i + n] for n in HIDDEN_WORDS for i in range(len(word) - n + 1)]
+        found += [word[i : i + n] + "*" for n in BEGINNINGS for i in range(len(word) - n + 1)]
+    return found
 
 
 @dataclass

@@ -213,6 +213,23 @@ def test_main_text_keeps_short_parts_beside_a_long_section(around):
     assert main_text.main_text(page).split("\n\n")[9:] == ["Short", "Brief.", "item", "cell", "Quoted", "References", "See these.", "Source"]
 
 
+def test_main_text_of_irregular_pages():
+    assert main_text.main_text('<p title="5" wide">Alpha beta.</p><p a=\'x>y\' b=">">Gamma.</p>') == "Alpha beta.\n\nGamma."
+    assert main_text.main_text("<main><article><p>One, first.</article><article><p>Two.</article></main>") == "One, first.\n\nTwo."
+    assert main_text.main_text("<div><article><p>One, first.</article><article><p>Two.</article><article><a href=/>More</a></article></div>") == "One, first.\n\nTwo."
+    assert main_text.main_text("<div><div><h1>Title</h1></div><div><div><p>One, long.</p><p>Two, long.</p></div></div></div>") == "Title\n\nOne, long.\n\nTwo, long."
+    assert main_text.main_text("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math>.</p></article>") == "Title\n\nSo x=1."
+
+
+@pytest.mark.parametrize("part", ['<a "', "<a b='", '<a b="', "<", "<!", "<a <", "</", "<a =", "<!--", "<p>"])
+def test_main_text_of_long_malformed_pages_takes_no_longer_per_character(part):
+    import time
+
+    start = time.process_time()
+    main_text.main_text(part * (300_000 // len(part)))
+    assert time.process_time() - start < 5
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
@@ -239,6 +256,23 @@ def test_toxicity_on_held_out_labels(spark, sf01, docs, nothing):
     assert {r.score < 0.5 for r in toxicity.toxicity_scores(docs, tables[1].where("false")).collect()} == {True}
 
 
+def test_toxicity_reads_scripts_without_spaces_and_very_long_words(spark):
+    """Made-up sentences; the insults are made up as well."""
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(400):
+        bad, chinese = i % 4 < 2, i % 2
+        letters = [chr(c) for c in rng.integers(0x4E00, 0x4E40, 60)] if chinese else [f"{w} " for w in rng.choice(WORDS, 30)]
+        letters.insert(int(rng.integers(10, 25)), ("\u7b28\u86cb" if chinese else "glorbface ") if bad else "")
+        rows.append((i, "".join(letters), int(bad)))
+    given = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(given, given)
+    tail, chinese = "x" * 300, "".join(chr(c) for c in rng.integers(0x4E00, 0x4E40, 60))
+    texts = [(0, tail), (1, tail + "glorbface"), (2, chinese), (3, chinese + "\u7b28\u86cb" + chinese)]
+    scores = {r.i: r.s for r in spark.createDataFrame(texts, "i int, t string").select("i", model.score(F.col("t")).alias("s")).collect()}
+    assert scores[0] < 0.5 < scores[1] and scores[2] < 0.5 < scores[3], scores
+
+
 def test_pipeline_runs_to_whole_sequences(spark, tmp_path, rows):
     import corpus_pipeline
 
