@@ -18,6 +18,7 @@ from paystream.functions.columns import (
     safe_rate,
     window_start_ntz,
 )
+from paystream.session import stored
 
 MERCHANT_KEYS = ["merchant_id", "window_start"]
 
@@ -181,10 +182,11 @@ def amount_thresholds(history: DataFrame, percent: int = 99, min_rows: int = 20)
 
     A pair with fewer than ``min_rows`` rows falls back to its currency's
     threshold over all rows of that currency; ``basis`` says which was used.
-    The per-pair histogram is one partial aggregate; the currency histogram
-    is rolled up from it, so the raw table is scanned once.
+    The per-pair histogram is one partial aggregate, written to a table of its
+    own. Ranges, percentiles and the currency histogram are read from it, so the
+    history is scanned once.
     """
-    hist = history.groupBy("merchant_id", "currency", "amount").agg(F.count(F.lit(1)).alias("c"))
+    hist = stored(history.groupBy("merchant_id", "currency", "amount").agg(F.count(F.lit(1)).alias("c")), "amounts")
     by_pair = _exact_quantile(hist, ["merchant_id", "currency"], percent)
     by_currency = _exact_quantile(
         hist.groupBy("currency", "amount").agg(F.sum("c").alias("c")), ["currency"], percent

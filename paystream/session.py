@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -54,6 +54,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame that several steps read below the shared folder, and read it back."""
+    path = f"{run_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named parquet table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
