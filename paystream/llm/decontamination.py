@@ -104,7 +104,7 @@ def _with_windows(rows: DataFrame, key: str, lengths: list[int] | None = None, k
 def _bit_map(windows: DataFrame) -> np.ndarray:
     """One bit for each fingerprint; at most 2 ** MAP_BITS / 64 numbers reach the driver."""
     bit = F.col("fingerprint").bitwiseAND((1 << MAP_BITS) - 1)
-    parts = windows.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(fingerprint & 63 AS INT))")).alias("bits")).toPandas()
+    parts = windows.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(fingerprint & 63 AS INT))")).alias("bits")).toPandas()
     out = np.zeros((1 << MAP_BITS) // 64, np.int64)
     out[parts["at"].to_numpy(np.int64)] = parts["bits"].to_numpy(np.int64)
     return out.view(np.uint8)
