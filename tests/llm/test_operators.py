@@ -102,21 +102,51 @@ def test_packing_places_every_token_once(docs, nothing, rows):
     assert packing.packed(nothing).count() == 0
 
 
-def test_best_fit_equals_one_by_one_placement():
-    rng = np.random.default_rng(0)
-    for _ in range(50):
-        capacity = int(rng.integers(5, 60))
-        lengths, number = np.unique(rng.integers(1, capacity + 1, 200), return_counts=True)
-        gaps = []
-        for length in np.repeat(lengths, number)[::-1]:
-            fits = [g for g in gaps if g >= length]
-            left = min(fits) if fits else capacity
-            if fits:
-                gaps.remove(left)
-            gaps.append(left - length)
-        places = packing.best_fit(dict(zip(lengths.tolist(), number.tolist())), capacity)
-        used = {s + k // each for _, a, b, each, s, _ in places for k in range(b - a)}
-        assert len(used) == len(gaps) and sum(b - a for _, a, b, *_ in places) == 200
+def one_by_one(lengths, gaps):
+    """The smallest free gap for each length, longest first, or None."""
+    free, taken = sorted(gaps), []
+    for length in sorted(lengths, reverse=True):
+        fits = [g for g in free if g >= length]
+        taken.append((length, fits[0] if fits else None))
+        if fits:
+            free.remove(fits[0])
+    return taken
+
+
+@pytest.mark.parametrize("ranges", [1, 8, 40])
+def test_a_sweep_equals_one_by_one_matching(spark, ranges):
+    rng = np.random.default_rng(ranges)
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        for sizes in (rng.integers(1, 1000, (2, 300)), rng.integers(1, 6, (2, 300)), [rng.integers(1, 500, 300), rng.integers(300, 400, 200)], [[5, 5, 5], []]):
+            lengths, gaps = ([int(x) for x in s] for s in sizes)
+            documents = spark.createDataFrame(list(enumerate(lengths)), "document long, length long")
+            found = packing.matched(documents, spark.createDataFrame(list(enumerate(gaps)), "sequence long, size long")).collect()
+            used = [r.sequence for r in found if r.sequence is not None]
+            assert len(used) == len(set(used)) and sorted(r.document for r in found) == list(range(len(lengths)))
+            size = lambda pair: (pair[0], pair[1] or 0)
+            assert sorted(((r.length, None if r.sequence is None else gaps[r.sequence]) for r in found), key=size) == sorted(one_by_one(lengths, gaps), key=size)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("low, high", [(1, 101), (30, 52), (1, 6), (100, 101)])
+def test_packing_needs_about_as_few_sequences_as_one_by_one_placement(spark, low, high):
+    lengths = [int(x) for x in np.random.default_rng(low).integers(low, high, 2000)]
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        fits = [g for g in gaps if g >= length]
+        if fits:
+            gaps.remove(min(fits))
+        gaps.append((min(fits) if fits else 100) - length)
+    found = packing.best_fit(spark.createDataFrame(list(enumerate(lengths)), "document long, length long"), 100).collect()
+    held = {}
+    for r in found:
+        held[r.sequence] = held.get(r.sequence, 0) + lengths[r.document]
+    assert sorted(r.document for r in found) == list(range(2000)) and max(held.values()) <= 100
+    assert len(held) <= 1.01 * len(gaps)
 
 
 def test_token_files_round_trip(docs, nothing, rows, tmp_path):
