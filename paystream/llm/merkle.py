@@ -16,14 +16,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystream.llm.tables import prepared, stored, texts
 
-#: Ids of one block; neighbours meet in the task that holds their block.
-BLOCK_IDS = 256
-
 
 def _digest(parts: list[bytes]) -> bytes:
     return hashlib.blake2b(b"".join(parts), digest_size=16).digest()
@@ -69,25 +67,44 @@ def differing(one: str, other: str) -> list[tuple[int, int]]:
 
 _RESULT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 _TYPES = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64())
+_NAMES = [f.split()[0] for f in _RESULT.split(", ")]
+
+
+def _edited(doc: int, text: str, own: str, after: str, after_print: str) -> tuple:
+    """A document's result, given its fingerprint and the next document with its own."""
+    half = len(text) // 2
+    edited = text[: len(text) - half] + after[:half]
+    edited_print = fingerprint(edited)
+    return (doc, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), own, edited_print, likeness(own, edited_print), likeness(own, after_print))
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document with the one after it; a block's last row only follows."""
-    last = None
+def _inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document of a range with the one after it; then the first and the last text of the range."""
+    part, first, last = TaskContext.get().partitionId(), None, None
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        types = (*_TYPES, pa.int32(), pa.string(), pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(types), types)], [*_NAMES, "part", "first", "last"])
+
     for batch in batches:
         rows = []
-        for block, seam, doc, text in zip(*(batch.column(c).to_pylist() for c in ("block", "seam", "doc_id", "text"))):
+        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             own = fingerprint(text)
-            if last is not None and last[0] == block:
-                _, doc_before, before, print_before = last
-                half = len(before) // 2
-                edited = before[: len(before) - half] + text[:half]
-                edited_print = fingerprint(edited)
-                rows.append((doc_before, len(before), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), print_before, edited_print,
-                             likeness(print_before, edited_print), likeness(print_before, own)))
-            last = None if seam else (block, doc, text, own)
-        columns = list(zip(*rows)) or [[]] * len(_TYPES)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], [f.split()[0] for f in _RESULT.split(", ")])
+            if last is None:
+                first = text
+            else:
+                rows.append((*_edited(*last, text, own), None, None, None))
+            last = doc, text, own
+        yield table(rows)
+    if last is not None:
+        yield table([(last[0], *[None] * (len(_TYPES) - 1), part, first, last[1])])
+
+
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last document of each range with the first one of the next."""
+    for batch in batches:
+        rows = [_edited(doc, text, fingerprint(text), after, fingerprint(after)) for doc, text, after in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "last", "after")))]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(_TYPES), _TYPES)], _NAMES)
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
@@ -100,12 +117,12 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     texts; a single document follows itself; rows without a doc_id are left out.
     """
     prepared(docs.sparkSession)
-    blocks = texts(docs).withColumn("block", F.floor(F.col("doc_id") / BLOCK_IDS))
-    # a block's last document is followed by the first of the next block that has any: one row for each block
-    down = Window.orderBy(F.desc("block"))
-    tops = blocks.groupBy("block").agg(F.max("doc_id").alias("top"))
-    seams = stored(tops.select("block", F.coalesce(F.lead("top").over(down), F.max("top").over(Window.partitionBy())).alias("follows")), "seams")
-    first = (blocks.drop("block").join(seams, F.col("doc_id") == F.col("follows")).select("doc_id", "text", "block", F.lit(True).alias("seam")))
-    rows = blocks.select("doc_id", "text", "block", F.lit(False).alias("seam")).union(first)
-    order = rows.repartition("block").sortWithinPartitions("block", "seam", F.desc("doc_id"), F.xxhash64("text"))
-    return order.mapInArrow(_compared, _RESULT)
+    order = [F.desc("doc_id"), F.xxhash64("text")]
+    found = stored(texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(_inside, f"{_RESULT}, part int, first string, last string"), "fingerprints")
+    # one row for each range; only their numbers are put in order together
+    ends = found.where("part IS NOT NULL")
+    following = F.coalesce(F.lead("part").over(Window.orderBy("part")), F.min("part").over(Window.partitionBy()))
+    seams = (ends.select("doc_id", "part", "last").join(ends.select("part", following.alias("next")), "part")
+             .join(ends.select(F.col("part").alias("next"), F.col("first").alias("after")), "next"))
+    return found.where("part IS NULL").select(*_NAMES).union(seams.select("doc_id", "last", "after").mapInArrow(_across, _RESULT))

@@ -172,6 +172,21 @@ def test_fingerprints_of_edits(docs, nothing, rows):
     assert merkle.edit_fingerprints(docs.limit(1)).count() == 1 and merkle.edit_fingerprints(nothing).count() == 0
 
 
+def test_fingerprints_follow_sparse_and_repeated_ids_across_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        ids = [-(2**62), -5, 0, 1, 2, 3, 3, 10**6, 10**12, 2**62, 2**62 + 1]
+        texts = [(i, f"Text {min(k, 5)}. And more of {i}.") for k, i in enumerate(ids)]
+        found = merkle.edit_fingerprints(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    down, expected = texts[::-1], []
+    for (i, text), (_, after) in zip(down, down[1:] + down[:1]):
+        half = len(text) // 2
+        expected.append((i, hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()))
+    assert sorted((r.doc_id, r.edited_sha256) for r in found) == sorted(expected)
+
+
 def test_mix_follows_weights(spark, docs, nothing):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50 + 1).cast("int")).alias("text"),
                                     F.when(F.col("id") % 10 < 6, "a").when(F.col("id") % 10 < 9, "b").alias("source"))
