@@ -5,8 +5,9 @@ documents and the notices below. As notices are often wrapped, overlapping windo
 of words that run across line breaks are joined like lines. A line matches when it holds at least 80% of a
 notice's words. The words of the notices are put in order of how many lines hold
 them, rarest first. A matching line must hold one of a notice's first few words
-in this order, must have enough words, and must have enough words left after the
-first shared one, so nearly all lines drop out before any sets are compared.
+in this order, must have enough words, and must have enough words left behind the
+last of the first few that it shares, so nearly all lines drop out before any sets
+are compared.
 Everything runs as DataFrame expressions.
 """
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystream.llm.tables import stored, texts
@@ -44,6 +45,8 @@ NOTICES = [
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
 ]
 
+_VOCABULARY = sorted({w for _, text in NOTICES for w in text.split()})
+
 #: What parts words: every ASCII character but letters and digits.
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -72,16 +75,37 @@ def _phrases(docs: DataFrame) -> DataFrame:
                          F.least(*[a for _, a, _ in found]).alias("first_word"), F.greatest(*[b for _, _, b in found]).alias("last_word"), labels.alias("base"))
 
 
+def notice_matches(lines: DataFrame) -> DataFrame:
+    """``doc_id, line, label, words, need, both``: every notice of which a line holds enough words.
+
+    ``lines`` has ``doc_id, line, held``; held are the line's different words that any notice has.
+    """
+    # no more rows than the notices have words
+    often = {r["word"]: r["count"] for r in lines.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
+    rarest = sorted(_VOCABULARY, key=lambda w: (often.get(w, 0), w))
+    index = []
+    for notice, (label, text) in enumerate(NOTICES):
+        words = sorted(set(text.split()), key=rarest.index)
+        need = math.ceil(CONTAINED * len(words))
+        index += [(notice, label, words, need, place, word) for place, word in enumerate(words[: len(words) - need + 1])]
+    index = lines.sparkSession.createDataFrame(index, "notice int, label string, words array<string>, need int, place int, word string")
+    ranked = lines.select("doc_id", "line", F.array_intersect(F.array(*map(F.lit, rarest)), "held").alias("held"))
+    met = (ranked.select("*", F.posexplode("held").alias("at", "word")).join(F.broadcast(index), "word").where(F.size("held") >= F.col("need"))
+           .groupBy("doc_id", "line", "held", "notice").agg(F.first("label").alias("label"), F.first("words").alias("words"), F.first("need").alias("need"),
+                                                            F.count("*").alias("shared"), F.max("at").alias("at"), F.max("place").alias("place")))
+    # both sides are in one order, so what they share further on lies behind the last shared word on each
+    behind = F.least(F.size("held") - F.col("at"), F.size("words") - F.col("place")) - 1
+    return (met.where(F.col("shared") + behind >= F.col("need"))
+            .withColumn("both", F.size(F.array_intersect("held", "words"))).where(F.col("both") >= F.col("need")))
+
+
 def _notices(docs: DataFrame) -> DataFrame:
     """``noticed, near, contained``: the notices that lines of a document hold."""
-    spark = docs.sparkSession
-    notices = spark.createDataFrame([(i, label, sorted(set(text.split()))) for i, (label, text) in enumerate(NOTICES)], "notice int, label string, words array<string>")
-    notices = notices.withColumn("need", F.ceil(F.size("words") * CONTAINED))
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, text in NOTICES for w in text.split()})])
-    least = min(math.ceil(CONTAINED * len(set(text.split()))) for _, text in NOTICES)
+    vocabulary = F.array(*map(F.lit, _VOCABULARY))
+    sets = [sorted(set(text.split())) for _, text in NOTICES]
+    least = min(math.ceil(CONTAINED * len(s)) for s in sets)
     # only words of notices can count; a text without enough of them for any notice can't hold one in a part
     held = F.array_intersect(F.split(F.lower("text"), _GAP), vocabulary)
-    sets = [sorted(set(text.split())) for _, text in NOTICES]
     # as an array's element, the held words are computed once for all notices
     able = F.exists(F.array(held), lambda h: reduce(Column.__or__, [F.size(F.array_intersect(h, F.array(*map(F.lit, s)))) >= math.ceil(CONTAINED * len(s)) for s in sets]))
     some = stored(docs.where(able).select("doc_id", "text"), "noticed")
@@ -90,13 +114,7 @@ def _notices(docs: DataFrame) -> DataFrame:
     parts = (some.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw")).select("doc_id", "line", F.split(F.lower("raw"), _GAP).alias("part"))
              .union(words.select("doc_id", F.posexplode(windows).alias("line", "part")).withColumn("line", -1 - F.col("line"))))
     lines = stored(parts.select("doc_id", "line", F.array_intersect("part", vocabulary).alias("held")).where(F.size("held") >= least), "lines")
-    often = lines.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("lines"))
-    rarest = Window.partitionBy("notice").orderBy(F.coalesce("lines", F.lit(0)), "word")
-    index = (notices.select("*", F.explode("words").alias("word")).join(often, "word", "left").withColumn("place", F.row_number().over(rarest))
-             .where(F.size("words") - F.col("place") + 1 >= F.col("need")))
-    met = (lines.select("*", F.explode("held").alias("word")).join(F.broadcast(index), "word").where(F.size("held") >= F.col("need"))
-           .groupBy("doc_id", "line", "notice").agg(F.first("label").alias("label"), F.first("words").alias("words"), F.first("held").alias("held"), F.first("need").alias("need"))
-           .withColumn("both", F.size(F.array_intersect("held", "words"))).where(F.col("both") >= F.col("need")))
+    met = notice_matches(lines)
     # a notice that is met only by the words of a better matching one doesn't count
     found = met.groupBy("doc_id", "line").agg(F.collect_list(F.struct("both", (F.col("both") / F.size("words")).alias("share"), "label", "words", "need")).alias("found"))
     better = F.expr("filter(found, m -> NOT exists(found, o -> struct(o.both, o.share, o.label) > struct(m.both, m.share, m.label)"

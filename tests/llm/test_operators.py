@@ -220,6 +220,19 @@ of this software and associated documentation files (the "Software"), to deal"""
     assert {r.doc_id: r.labels for r in found} == {1: "mit", 2: "bsd", 3: "gpl", 4: "lgpl", 5: "bsd,mit", 6: ""}
 
 
+def test_notice_matches_equal_a_plain_containment_join(spark):
+    """Lines made up of random words of the notices."""
+    rng, notices = np.random.default_rng(4), [(label, set(text.split())) for label, text in licenses.NOTICES]
+    every, lines = sorted(set().union(*[words for _, words in notices])), []
+    for i in range(600):
+        words = sorted(notices[i % len(notices)][1])
+        own = rng.choice(words, int(len(words) * rng.uniform(0.6, 1)), replace=False).tolist() + rng.choice(every, int(rng.integers(0, 12))).tolist()
+        lines.append((i // 3, i % 3, sorted(set(own), key=lambda w: rng.random())))
+    expected = sorted((doc, line, label, len(words & set(held))) for doc, line, held in lines for label, words in notices if len(words & set(held)) >= 0.8 * len(words))
+    found = licenses.notice_matches(spark.createDataFrame(lines, "doc_id long, line int, held array<string>")).collect()
+    assert len(expected) > 200 and sorted((r.doc_id, r.line, r.label, r.both) for r in found) == expected
+
+
 def test_url_verdicts(spark):
     bad = [(i, f"http://spam.net/{i}") for i in range(40)]
     good = [(100 + i, f"http://fine.net/{i}") for i in range(40)]
