@@ -13,9 +13,10 @@ from paystream.operators import health as H
 from paystream.operators import merchant as M
 from paystream.operators import prompts as P
 from paystream.operators import rolling as R
-from paystream.plans.merchant import MERCHANT_WINDOWS_SQL, STORED_ALERT_FIRST_WINS_SQL
+from paystream.plans.merchant import MERCHANT_WINDOWS_SQL, STORED_ALERT_FIRST_WINS_SQL, merchant_alerts_explained
 from paystream.plans.tables import read_table
 from paystream.session import run_dir
+from paystream.sources import bucketed_store as B
 from paystream.sources import lookup as K
 
 
@@ -58,6 +59,14 @@ def merchant_time_lookup(spark: SparkSession, tables_dir: str, merchant_id: str
     return found
 
 
+def unexplained_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant alerts without a stored explanation, looked up without moving the store."""
+    folder = run_dir(spark, "explained_alerts")
+    table = folder.rpartition("/")[2].replace("-", "_")
+    B.append_bucketed(read_table(spark, tables_dir, "alert_store"), table, f"{folder}/rows")
+    return B.not_stored(merchant_alerts_explained(spark, tables_dir), table)
+
+
 MERCHANT_OUTAGES_SQL = f"""
 WITH w AS ({MERCHANT_WINDOWS_SQL}), s AS (
   SELECT merchant_id, window_start, lead(window_start) OVER (PARTITION BY merchant_id ORDER BY window_start) AS silent_until,

@@ -12,6 +12,8 @@ from paystream.operators import merchant as M
 from paystream.operators import prompts as P
 from paystream.operators import seasonal
 from paystream.plans import monitoring as J
+from paystream.plans.merchant import UNEXPLAINED_ANOMALIES_SQL
+from paystream.sources import bucketed_store as B
 from paystream.sources import lookup as K
 from tests.conftest import assert_same_rows, normalized
 
@@ -21,6 +23,7 @@ CASES = [
     (J.compromised_merchants, J.COMPROMISED_MERCHANTS_SQL),
     (J.alert_latency, J.ALERT_LATENCY_SQL),
     (J.merchant_time_lookup, J.MERCHANT_TIME_LOOKUP_SQL),
+    (J.unexplained_in_place, UNEXPLAINED_ANOMALIES_SQL),
 ]
 
 
@@ -130,3 +133,17 @@ def test_surge_within_a_daily_cycle_is_found(spark):
     rows = found.where("region = 'CA'").orderBy("window_start").collect()
     assert len(rows) == 2016 and found.count() == 4032 and rows[100].total_events == 0
     assert rows[surge].is_anomaly and sum(r.is_anomaly for r in rows) < 30
+
+
+def test_lookups_leave_the_bucketed_store_in_place(spark, tmp_path):
+    """Made-up alerts; a second append adds to the same buckets."""
+    keys = "window_start timestamp_ntz, merchant_id string"
+    rows = [(NOON + timedelta(minutes=i), f"m{i % 7}") for i in range(300)]
+    for part in (rows[:100], rows[100:200]):
+        B.append_bucketed(spark.createDataFrame(part, keys), "explained_for_test", f"{tmp_path}/rows", buckets=16)
+    alerts = spark.createDataFrame([*rows[150:], (None, "m1"), (NOON, None)], keys)
+    found = B.not_stored(alerts, "explained_for_test")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("Scan ExistingRDD") < plan.index("FileScan"), plan
+    assert {tuple(r) for r in found.collect()} == {*rows[200:], (None, "m1"), (NOON, None)}
+    spark.sql("DROP TABLE explained_for_test")
