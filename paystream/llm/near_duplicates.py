@@ -11,9 +11,12 @@ The texts outside that group, and those at its edge, then branch on among
 themselves until their nodes are small. What the sketches propose is confirmed on
 the full shingle sets.
 
+A text can resemble a large group without being linked to most of it, and still
+match a few of its texts. After all trees, every text that is left beside such a
+group is therefore compared with the whole group, in blocks.
+
 A pair at the threshold meets in one tree with probability 0.75, or about 0.6
-after a second branching, so ``TREES`` = 12 trees miss fewer than one in 10,000. A text
-whose only links go to a few texts amid a group of many blocks can miss them.
+after a second branching, so ``TREES`` = 12 trees miss fewer than one in 10,000.
 
 Copies with equal sets are joined first, at no cost in pairs. In a node of many
 similar texts only the links of its maximum spanning forest are confirmed; a
@@ -42,6 +45,11 @@ ALIKE = 0.75
 PROPOSED = 0.75 - 4.5 * (0.75 * 0.25 / TOKENS) ** 0.5
 #: Texts of such a node that every one of its blocks holds.
 SHARED = 16
+#: Mean similarity to a node below which a text has no link to the texts at its heart. Distances obey
+#: the triangle inequality, so it is at least 0.5; 64 bits tell it to within 0.3.
+REACH = 0.2
+#: Shingles that one comparison of full sets holds, about 64 MB; nodes with more are compared slice by slice.
+HELD = 1 << 23
 #: Most document ids that are sent to every executor, 16 bytes each there.
 SENT_IDS = 4_000_000
 
@@ -118,31 +126,53 @@ def _branched(level: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame |
     return leaves, alike
 
 
+def _beside_largest(alike: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add every text's ``group`` and ``largest``, the group that most texts of its node are in."""
+    grouped = alike.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    largest = grouped.groupBy("node", "group").agg(F.count("*").alias("members")).groupBy("node").agg(F.max_by("group", F.struct("members", "group")).alias("largest"))
+    return grouped.join(largest, "node")
+
+
+def _across(alike: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node, id``: small nodes in which each text beside a large group meets all of that group.
+
+    Both sides are dealt into parts of half a node, and every part of one meets
+    every part of the other. A group that is met in several trees counts once.
+    """
+    every = _beside_largest(alike, groups).select("id", F.col("largest").alias("family"), (F.col("group") == F.col("largest")).alias("inside"), "near")
+    sides = stored(every.where(F.col("inside") | (F.col("near") >= REACH)).select("id", "family", "inside").distinct(), "sides")
+    half = F.lit(max(1, LEAF // 2))
+    parts = sides.groupBy("family").agg(F.ceil(F.count_if("inside") / half).alias("in"), F.ceil(F.count_if(~F.col("inside")) / half).alias("out")).where("out > 0")
+    met = sides.join(parts, "family").withColumn("own", F.pmod(F.xxhash64("id"), F.when(F.col("inside"), F.col("in")).otherwise(F.col("out"))))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("inside"), F.col("out")).otherwise(F.col("in")) - 1)))
+    return met.select(F.xxhash64("family", F.when(F.col("inside"), F.col("own")).otherwise(F.col("other")),
+                                 F.when(F.col("inside"), F.col("other")).otherwise(F.col("own"))).alias("node"), "id")
+
+
 def _outside(alike: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Nodes of the texts that may have links apart from their node's largest group.
 
     These are the texts outside that group, and those in it that are less like
     the node's texts than linked ones are. Where they are many, they branch at once.
     """
-    grouped = alike.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    largest = grouped.groupBy("node", "group").agg(F.count("*").alias("members")).groupBy("node").agg(F.max_by("group", F.struct("members", "group")).alias("largest"))
-    rest = grouped.join(largest, "node").where((F.col("group") != F.col("largest")) | (F.col("near") < ALIKE))
+    rest = _beside_largest(alike, groups).where((F.col("group") != F.col("largest")) | (F.col("near") < ALIKE))
     rest = stored(_sized(rest.select("id", F.xxhash64("node", F.lit("outside")).alias("node"))), "nodes")
     return stored(rest.where(F.col("size") <= LEAF).select("node", "id", "size").union(
         _children(rest.where(F.col("size") > LEAF), sets).select("node", "id", "size")), "nodes")
 
 
-def _leaves_and_links(sets: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``node, id`` of all small nodes and blocks of all trees, and the links of their spanning forests."""
+def _leaves_and_links(sets: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """``node, id`` of all small nodes and blocks of all trees, the links of their spanning forests, and the large nodes that were cut."""
     roots = sets.select("id", F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, {_token('t')}))")).alias("node"))
-    level, leaves, links = stored(_sized(roots), "nodes"), None, None
+    level, leaves, links, cut = stored(_sized(roots), "nodes"), None, None, None
     while True:
         small, alike = _branched(level, sets)
         new = stored(small.union(_blocks(alike)) if alike else small, "leaves")
         found = _first_links(new, sets, docs)
         leaves, links = (leaves.union(new), links.union(found)) if leaves else (new, found)
         if not alike:
-            return leaves, links
+            return leaves, links, cut
+        cut = cut.union(alike) if cut else alike
         level = _outside(alike, components(links), sets)
 
 
@@ -302,11 +332,22 @@ def _first_links(leaves: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFra
                   .mapInArrow(_confirmed, "a long, b long"), "links")
 
 
+def _sliced(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Replace nodes with more than ``HELD`` shingles by one for every pair of their slices."""
+    sized = nodes.join(sets.select("id", "n_shingles"), "id")
+    slices = sized.groupBy("node").agg(F.ceil(2 * F.sum("n_shingles") / HELD).alias("slices"))
+    own = F.pmod(F.xxhash64("id"), F.col("slices"))
+    pairs = sized.join(slices, "node").withColumn("own", own).withColumn(
+        "other", F.explode(F.when(F.col("slices") > 2, F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).otherwise(F.array(F.lit(None).cast("long")))))
+    node = F.when(F.col("other").isNull(), F.col("node")).otherwise(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")))
+    return pairs.select(node.alias("node"), "id", "group")
+
+
 def _links_between(leaves: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """``a, b``: links between texts of different groups that meet in a node."""
     members = leaves.join(sets.select("id", "tokens"), "id").select("node", "id", "group", "tokens")
     left = stored(members.repartition("node").sortWithinPartitions("node", "id").mapInArrow(_open, "node long, id long, group long").distinct(), "unsettled")
-    return stored(_with_texts(left, docs).select("node", "id", "group", "text").repartition("node").sortWithinPartitions("node", "id")
+    return stored(_with_texts(_sliced(left, sets), docs).select("node", "id", "group", "text").repartition("node").sortWithinPartitions("node", "id")
                   .mapInArrow(_settled, "a long, b long"), "links")
 
 
@@ -324,8 +365,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, sum long, mix long, tokens binary, bits long"), "sketches")
     some = sketched.where("n_shingles > 0")
     sets = stored(some.groupBy("n_shingles", "sum", "mix").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"), F.first("bits").alias("bits")), "sets")
-    leaves, links = _leaves_and_links(sets, docs)
+    leaves, links, cut = _leaves_and_links(sets, docs)
     groups = components(links)
+    if cut:
+        leaves = leaves.union(_across(cut, groups))
     grouped = leaves.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("group"))
     several = grouped.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("node")
     more = _links_between(grouped.join(several, "node", "left_semi"), sets, docs)

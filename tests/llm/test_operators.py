@@ -4,6 +4,7 @@ against a plain version of what it computes."""
 from __future__ import annotations
 
 import hashlib
+import itertools
 import zlib
 
 import numpy as np
@@ -80,6 +81,46 @@ def test_pairs_beside_a_large_family_are_linked(spark, monkeypatch):
     assert groups == {i: 0 if i < 1000 else i - i % 2 for i, _ in texts}
 
 
+def linked_groups(texts: list[tuple[int, str]]) -> dict[int, int]:
+    """Groups by comparing the full shingle sets of all pairs."""
+    sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := text.lower().split()) else set() for i, text in texts}
+    group = {i: i for i in sets}
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i, j in itertools.combinations(sorted(sets), 2):
+        both = len(sets[i] & sets[j])
+        if both and 100 * both >= 75 * (len(sets[i]) + len(sets[j]) - both):
+            a, b = sorted((root(i), root(j)))
+            group[b] = a
+    return {i: root(i) for i in sets}
+
+
+def test_groups_beside_a_large_family_equal_those_of_all_pairs(spark, monkeypatch):
+    """Made-up texts that match a single one of many near copies, or none of them by a little."""
+    monkeypatch.setattr(near_duplicates, "LEAF", 16)
+    monkeypatch.setattr(near_duplicates, "HELD", 1500)
+    base = prose(8, 400).split()
+    texts = []
+    for i in range(400):
+        own = list(base)
+        for p in range(i % 13, 400, 80):
+            own[p] = f"own{i}-{p}"
+        texts.append((i, " ".join(own)))
+    for k in range(16):
+        near = texts[k * 25][1].split()
+        for p in range(5, 5 + 24 * (8 + k % 5), 24):
+            near[p] = f"beside{k}-{p}"
+        texts.append((1000 + k, " ".join(near)))
+    want = linked_groups(texts)
+    assert 0 < sum(want[1000 + k] < 1000 for k in range(16)) < 16
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == want
+
+
 def test_word_ids_equal_whole_text_ids():
     tokens, path = TextTokens(tokenizer_path()), tokenizer_path()
     for text in ["It's DON'T İ, ΟΔΟΣ. ǰ e\u0301! <|endoftext|>. <|EndOfText|>", "\x1ca\r\nb\u00a0c", "Straße!!? 123 ½ 漢字", "", " "]:
