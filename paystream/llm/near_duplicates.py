@@ -381,7 +381,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each group of near duplicates, with its columns."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    # the kept ids grow with the documents, so they are never sent to every executor
-    return docs.join(kept.hint("merge"), docs["doc_id"] == kept["_kept"], "left_semi").dropDuplicates(["doc_id"])
+    """One row of each group of near duplicates, with its columns: that with the smallest doc_id.
+
+    Rows are compared by their texts alone. Different texts that share a doc_id
+    stay apart, and rows without a doc_id take part like any other. Rows with
+    null or blank texts stay, but only once for each doc_id.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
+        # the kept ids grow with the documents, so they are never sent to every executor
+        return docs.join(kept.hint("merge"), docs["doc_id"] == kept["_kept"], "left_semi")
+    # doc_id doesn't tell these rows apart: each gets a number, written once so that it can't change
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))).withColumnRenamed("doc_id", "row")
+    own = rows.select("row", F.col("document.doc_id").alias("own")).join(found.hint("merge"), "row")
+    blank = F.col("n_shingles") == 0
+    first = own.groupBy(F.when(~blank, F.col("component_id")), F.when(blank, F.col("own")), F.when(blank & F.col("own").isNull(), F.col("row"))).agg(
+        F.min(F.struct(F.col("own").isNull(), "own", "row"))["row"].alias("row"))
+    return rows.join(first.select("row").hint("merge"), "row", "left_semi").select("document.*")

@@ -53,6 +53,14 @@ def test_near_duplicate_groups(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_told_apart(spark):
+    """Made-up rows: a doc_id on two different texts, rows without any, blank texts."""
+    one, two, three = (prose(seed, 60) for seed in (11, 12, 13))
+    rows = [(5, one), (5, two), (None, three), (None, one), (3, two.upper()), (None, ""), (None, None), (8, ""), (8, " ")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, (r.text or "").strip()) for r in kept), key=str) == sorted([(5, one), (3, two.upper()), (None, three), (None, ""), (None, ""), (8, "")], key=str)
+
+
 def test_large_nodes_keep_their_links(spark, monkeypatch):
     """Many near copies of one text are one group although every node must branch and be cut."""
     monkeypatch.setattr(near_duplicates, "LEAF", 8)
