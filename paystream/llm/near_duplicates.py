@@ -26,6 +26,7 @@ second pass then compares what is left between different groups on full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -244,16 +245,25 @@ def _proposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _slices(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Which texts to compare together, so that every pair meets and about ``HELD`` shingles are held at once."""
+    part = (np.cumsum(sizes) - 1) * 2 // HELD
+    if len(parts := np.unique(part)) <= 2:
+        yield np.arange(len(sizes))
+    else:
+        yield from (np.flatnonzero((part == p) | (part == q)) for p, q in combinations(parts, 2))
+
+
 def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of each node that may link different groups, named after their ids."""
     for table, nodes in _whole_nodes(batches):
-        ids, group, tokens, out = table["id"].to_numpy(), table["group"].to_numpy(), _tokens(table), []
+        ids, group, sizes, tokens, out = *(table[c].to_numpy() for c in ("id", "group", "n_shingles")), _tokens(table), []
         for a, b in nodes:
             left = a + np.flatnonzero(_unsettled(tokens[a:b], group[a:b]))
-            if len(left):
+            for some in (left[s] for s in _slices(sizes[left]) if len(s)):
                 # the same texts met in several trees are compared once
-                name = int(mixed(np.array([mixed(ids[left].astype(np.uint64)).sum()], np.uint64))[0].view(np.int64))
-                out += [(name, int(ids[i]), int(group[i])) for i in left]
+                name = int(mixed(np.array([mixed(ids[some].astype(np.uint64)).sum()], np.uint64))[0].view(np.int64))
+                out += [(name, int(ids[i]), int(group[i])) for i in some]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], pa.int64()) for k in range(3)], ["node", "id", "group"])
 
 
@@ -332,22 +342,11 @@ def _first_links(leaves: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFra
                   .mapInArrow(_confirmed, "a long, b long"), "links")
 
 
-def _sliced(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Replace nodes with more than ``HELD`` shingles by one for every pair of their slices."""
-    sized = nodes.join(sets.select("id", "n_shingles"), "id")
-    slices = sized.groupBy("node").agg(F.ceil(2 * F.sum("n_shingles") / HELD).alias("slices"))
-    own = F.pmod(F.xxhash64("id"), F.col("slices"))
-    pairs = sized.join(slices, "node").withColumn("own", own).withColumn(
-        "other", F.explode(F.when(F.col("slices") > 2, F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).otherwise(F.array(F.lit(None).cast("long")))))
-    node = F.when(F.col("other").isNull(), F.col("node")).otherwise(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")))
-    return pairs.select(node.alias("node"), "id", "group")
-
-
 def _links_between(leaves: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """``a, b``: links between texts of different groups that meet in a node."""
-    members = leaves.join(sets.select("id", "tokens"), "id").select("node", "id", "group", "tokens")
+    members = leaves.join(sets.select("id", "n_shingles", "tokens"), "id").select("node", "id", "group", "n_shingles", "tokens")
     left = stored(members.repartition("node").sortWithinPartitions("node", "id").mapInArrow(_open, "node long, id long, group long").distinct(), "unsettled")
-    return stored(_with_texts(_sliced(left, sets), docs).select("node", "id", "group", "text").repartition("node").sortWithinPartitions("node", "id")
+    return stored(_with_texts(left, docs).select("node", "id", "group", "text").repartition("node").sortWithinPartitions("node", "id")
                   .mapInArrow(_settled, "a long, b long"), "links")
 
 
