@@ -249,3 +249,21 @@ def test_running_query_reports_exactly_what_its_windows_miss(spark, tmp_path):
     on_time = payments.where(~F.col("event_id").isin(*late) & (F.col("event_ts") < noon + timedelta(seconds=1980)))
     same(MS.read_sink(spark, folders, "features"), M.merchant_windows(on_time))
     assert {r.event_id for r in MS.read_sink(spark, folders, "travel_late").collect()} >= set(late)
+
+
+def test_travel_keeps_one_state_for_many_users(spark, tmp_path):
+    """Made-up payments of 400 users, each at two places within a minute."""
+    from datetime import datetime, timedelta
+
+    from paystream.sources.landing import LANDING_SCHEMA
+
+    noon, source, folders = datetime(2026, 3, 2, 12), str(tmp_path / "payments"), MS.MerchantStreamFolders(str(tmp_path / "streams"))
+    rows = [(f"{user}-{at}", noon + timedelta(seconds=at), f"u{user}", float(at)) for user in range(400) for at in (0, 50)] + [("end", noon + timedelta(minutes=5), "last", 0.0)]
+    given = spark.createDataFrame(rows, "event_id string, event_ts timestamp_ntz, user_id string, lat double").withColumn("lon", F.lit(8.0))
+    given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA]).write.parquet(source)
+    query = MS.signal_stream(spark, MS.landing_stream(spark, source), None, folders, ("travel",))
+    query.awaitTermination()
+    states = [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"] if s["operatorName"] == "applyInPandasWithState"]
+    assert states and 0 < max(states) <= MS.USER_GROUPS
+    hops = MS.read_sink(spark, folders, "geo").collect()
+    assert sorted((h.user_id, h.event_id) for h in hops) == sorted((f"u{user}", f"{user}-50") for user in range(400))
