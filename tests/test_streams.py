@@ -267,3 +267,13 @@ def test_travel_keeps_one_state_for_many_users(spark, tmp_path):
     assert states and 0 < max(states) <= MS.USER_GROUPS
     hops = MS.read_sink(spark, folders, "geo").collect()
     assert sorted((h.user_id, h.event_id) for h in hops) == sorted((f"u{user}", f"{user}-50") for user in range(400))
+
+
+def test_stateful_steps_receive_rows_packed():
+    import pyarrow as pa
+
+    from paystream.streaming import state
+
+    due = pa.RecordBatch.from_pydict({"due_ms": list(range(5, 1005)), "event_id": [str(i) for i in range(1000)]})
+    pack, = [row for batch in state._packed(iter([due])) for row in batch.to_pylist()]
+    assert pack["due_ms"] == 5 and state.from_bytes(pack["rows"]).to_pylist() == due.to_pylist()
