@@ -277,3 +277,6 @@ def test_stateful_steps_receive_rows_packed():
     due = pa.RecordBatch.from_pydict({"due_ms": list(range(5, 1005)), "event_id": [str(i) for i in range(1000)]})
     pack, = [row for batch in state._packed(iter([due])) for row in batch.to_pylist()]
     assert pack["due_ms"] == 5 and state.from_bytes(pack["rows"]).to_pylist() == due.to_pylist()
+    records = pa.RecordBatch.from_pydict({"topic": ["t"] * 6, "partition": pa.array([1, 0] * 3, pa.int32()), "block": [0, 0, 1, 0, 0, 0], "offset": [3, 4, 4096, 5, 1, 6]})
+    packs = [row for batch in state._packed_blocks(iter([records])) for row in batch.to_pylist()]
+    assert {(p["partition"], p["block"]): sorted(state.from_bytes(p["rows"])["offset"].to_pylist()) for p in packs} == {(0, 0): [4, 5, 6], (1, 0): [1, 3], (1, 1): [4096]}
