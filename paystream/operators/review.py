@@ -15,25 +15,26 @@ from paystream.operators import regional as R
 EVIDENCE_COLUMNS = ["window_start", "merchant_id", "primary_signal", "event_id", "event_ts", "user_id", "amount", "currency", "status"]
 
 
-def alert_evidence(classified: DataFrame, payments: DataFrame, thresholds: DataFrame) -> DataFrame:
+def alert_evidence(classified: DataFrame, payments: DataFrame, outliers: DataFrame, hops: DataFrame) -> DataFrame:
     """The payments that raised each alert, by its primary signal.
 
     Volume and value spikes rest on every payment of the merchant minute,
     decline spikes on its declined ones, outliers on those above their
     threshold, and impossible travel on the later payment of each flagged hop.
-    Repeated rows count as they do in the alert.
+    Repeated rows count as they do in the alert. ``outliers`` and ``hops`` are
+    those that the alerts were classified by, with the columns of evidence.
     """
     minute = window_start_ntz(F.col("event_ts"), 60).alias("window_start")
 
-    def behind(rows: DataFrame, signals: list[str]) -> DataFrame:
-        alerts = classified.where(F.col("primary_signal").isin(signals)).select(*M.MERCHANT_KEYS, "primary_signal")
+    def behind(rows: DataFrame, *signals: str) -> DataFrame:
+        alerts = classified.where(F.col("primary_signal").isin(*signals)).select(*M.MERCHANT_KEYS, "primary_signal")
         return rows.select("merchant_id", minute, *EVIDENCE_COLUMNS[3:]).join(alerts, M.MERCHANT_KEYS).select(*EVIDENCE_COLUMNS)
 
+    raised = (F.col("primary_signal") != F.lit("decline_spike")) | (F.col("status") == F.lit("DECLINED"))
     return (
-        behind(payments, ["volume_spike", "value_spike"])
-        .union(behind(payments.where(F.col("status") == F.lit("DECLINED")), ["decline_spike"]))
-        .union(behind(M.percentile_outliers(payments, thresholds, carry=("status",)), ["amount_outlier"]))
-        .union(behind(M.geo_velocity(payments, carry=("amount", "currency", "status")), ["geo_velocity"]))
+        behind(payments, "volume_spike", "value_spike", "decline_spike").where(raised)
+        .union(behind(outliers, "amount_outlier"))
+        .union(behind(hops, "geo_velocity"))
     )
 
 

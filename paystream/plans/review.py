@@ -26,15 +26,19 @@ from paystream.plans.merchant import (
 )
 from paystream.plans.regional import REGIONAL_WINDOWS_FROM_LANDING_SQL
 from paystream.plans.tables import read_table
-from paystream.session import run_dir, utc_now
+from paystream.session import run_dir, stored, utc_now
 from paystream.sources import landing as L
 from paystream.sources.alert_store import ExplanationStore
 
 
 def alert_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The payments behind every merchant alert."""
+    """The payments behind every merchant alert. Outliers, hops and alerts are few
+    and written once, so that the alerts and their evidence share them."""
     chain = merchant_chain(read_table(spark, tables_dir, "payments"))
-    return V.alert_evidence(chain.classified, chain.payments, chain.thresholds)
+    outliers = stored(M.percentile_outliers(chain.payments, chain.thresholds, carry=("status",)), "outliers")
+    hops = stored(M.geo_velocity(chain.payments, carry=("amount", "currency", "status")), "hops")
+    classified = stored(M.classify_signals(M.signal_vector(chain.scores, hops, outliers)), "classified")
+    return V.alert_evidence(classified, chain.payments, outliers, hops)
 
 
 def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ def test_reviews_match_reference_sql(spark, request, job, sql, which):
     assert_same_rows(job(spark, tables), sql, tables)
 
 
+def test_evidence_reads_the_payments_once_more_after_the_alerts(spark, sf01):
+    plan = P.alert_evidence(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("payments.parquet") == 1
+
+
 def test_explainer_is_called_only_within_the_budget(spark, sf01, tmp_path):
     calls = str(tmp_path)
 
