@@ -141,6 +141,11 @@ def test_merchant_restarts_lose_only_reported_late_rows(spark, sf01, merchant_ma
     want = closed(MP.merchant_minute_windows(spark, sf01), mark, 1).select("merchant_id", "window_start", "txn_count")
     same(closed(got, mark, 1), want)
     same(MS.read_sink(spark, f, "outliers"), MP.merchant_amount_outliers(spark, sf01))
+    # the baseline survives restarts, in one state for many merchants
+    windows = MS.read_sink(spark, f, "features")
+    scores = M.zscore_signals(M.trailing_baseline(windows)).select(*MP.merchant_zscores(spark, sf01).columns)
+    same(MS.read_sink(spark, f, "scores").select(*scores.columns), scores)
+    assert 0 < spark.read.format("statestore").load(f.score_checkpoint).count() < windows.select("merchant_id").distinct().count()
     alerts = MS.read_sink(spark, f, "alerts")
     assert alerts.groupBy("merchant_id", "window_start").count().where(F.col("count") > 1).count() == 0
 
