@@ -166,6 +166,20 @@ def test_change_feed_delivers_every_row_once_per_consumer(spark, odd):
     same(delivered, payments.select(*delivered.columns))
 
 
+def test_replay_writes_each_row_once(spark, tmp_path):
+    from paystream.streaming.replay import ArrivalReplay
+
+    rows = spark.range(100).select("id", F.when(F.col("id") % 10 > 0, F.col("id")).alias("arrival"))
+    replay = ArrivalReplay(spark, rows, F.col("arrival"), str(tmp_path), 3)
+    assert not list(tmp_path.rglob("*.parquet"))
+    seen = []
+    for i in range(replay.slices):
+        replay.append(i)
+        seen.append(spark.read.parquet(replay.source).count())
+    assert seen == sorted(set(seen)) and len(seen) == 3
+    same(spark.read.parquet(replay.source), rows)
+
+
 def test_live_trigger_keeps_the_query_running(spark, odd, tmp_path):
     from paystream.streaming.replay import ArrivalReplay
 
