@@ -299,3 +299,34 @@ def test_stateful_steps_receive_rows_packed():
     records = pa.RecordBatch.from_pydict({"topic": ["t"] * 6, "partition": pa.array([1, 0] * 3, pa.int32()), "block": [0, 0, 1, 0, 0, 0], "offset": [3, 4, 4096, 5, 1, 6]})
     packs = [row for batch in state._packed_blocks(iter([records])) for row in batch.to_pylist()]
     assert {(p["partition"], p["block"]): sorted(state.from_bytes(p["rows"])["offset"].to_pylist()) for p in packs} == {(0, 0): [4, 5, 6], (1, 0): [1, 3], (1, 1): [4096]}
+
+
+@pytest.fixture
+def many_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def state_sizes(spark, *checkpoints):
+    return {row.numPartitions for c in checkpoints for row in spark.read.format("state-metadata").load(c).collect()}
+
+
+def test_merchant_state_has_no_more_partitions_than_cores_need(spark, tmp_path, many_shuffle_partitions):
+    """Made-up payments of three merchants."""
+    from datetime import datetime, timedelta
+
+    from paystream.sources.alert_store import STORE_SCHEMA, ExplanationStore
+    from paystream.sources.landing import LANDING_SCHEMA
+
+    noon, source, folders = datetime(2026, 3, 2, 12), str(tmp_path / "payments"), MS.MerchantStreamFolders(str(tmp_path / "streams"))
+    given = spark.createDataFrame([(str(at), noon + timedelta(seconds=at), f"m{at % 3}") for at in range(0, 300, 7)], "event_id string, event_ts timestamp_ntz, merchant_id string")
+    given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA]).write.parquet(source)
+    store = ExplanationStore(spark, str(tmp_path / "store"))
+    stored = spark.createDataFrame([], STORE_SCHEMA)
+    store.seed(stored)
+    MS.run_merchant_streams(spark, MS.landing_stream(spark, source), None, folders, store, stored, ("scores",))
+    assert MS.read_sink(spark, folders, "scores").count() > 0
+    assert max(state_sizes(spark, folders.signals_checkpoint, folders.score_checkpoint)) <= max(8, spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
