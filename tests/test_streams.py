@@ -330,3 +330,17 @@ def test_merchant_state_has_no_more_partitions_than_cores_need(spark, tmp_path,
     assert MS.read_sink(spark, folders, "scores").count() > 0
     assert max(state_sizes(spark, folders.signals_checkpoint, folders.score_checkpoint)) <= max(8, spark.sparkContext.defaultParallelism)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+
+
+def test_regional_state_has_no_more_partitions_than_cores_need(spark, tmp_path, many_shuffle_partitions):
+    """Made-up topic records of two windows."""
+    from datetime import datetime, timedelta
+
+    source, folders = str(tmp_path / "topic"), RS.RegionalStreamFolders(str(tmp_path / "streams"))
+    value = '{"event_type": "payment_failed", "user_id": "u", "region": "CA", "amount": 1.5, "event_time": %d}'
+    rows = [("t", 0, i, "u", value % (1772409600000 + i * 400_000), datetime(2026, 3, 2, 12) + timedelta(minutes=i)) for i in range(3)]
+    spark.createDataFrame(rows, RS.RECORD_SCHEMA).write.parquet(source)
+    RS.run_regional_streams(spark, spark.readStream.schema(RS.RECORD_SCHEMA).parquet(source), folders, ("actions",))
+    assert RS.read_sink(spark, folders, "actions").count() == 2
+    checkpoints = folders.records_checkpoint, folders.closed_checkpoint, folders.score_checkpoint
+    assert max(state_sizes(spark, *checkpoints)) <= max(8, spark.sparkContext.defaultParallelism)
