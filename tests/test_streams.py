@@ -344,3 +344,38 @@ def test_regional_state_has_no_more_partitions_than_cores_need(spark, tmp_path,
     assert RS.read_sink(spark, folders, "actions").count() == 2
     checkpoints = folders.records_checkpoint, folders.closed_checkpoint, folders.score_checkpoint
     assert max(state_sizes(spark, *checkpoints)) <= max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_windows_are_scored_while_the_next_slice_is_read(spark, odd, monkeypatch):
+    steps = []
+
+    class Scoring:
+        def awaitTermination(self):
+            steps.append("scored")
+
+        def exception(self):
+            return None
+
+    monkeypatch.setattr(MS, "run_signals", lambda *_: steps.append("signals"))
+    monkeypatch.setattr(MS, "start_scores", lambda *_: steps.append("scoring") or [Scoring()])
+    S.merchant_streams(spark, odd, slices=3, sinks=("declines",))
+    assert steps == ["signals", "scoring", "signals", "scored", "scoring", "signals", "scored", "scoring", "scored"]
+
+
+def test_thresholds_are_found_while_the_first_slice_is_written(spark, odd, monkeypatch):
+    from threading import Event
+
+    written, append, thresholds = Event(), S.ArrivalReplay.append, M.amount_thresholds
+
+    def written_after(replay, i):
+        append(replay, i)
+        written.set()
+
+    def found_after(history):
+        assert written.wait(60)
+        return thresholds(history)
+
+    monkeypatch.setattr(S.ArrivalReplay, "append", written_after)
+    monkeypatch.setattr(M, "amount_thresholds", found_after)
+    monkeypatch.setattr(MS, "run_signals", lambda spark, payments, limits, *_: same(limits, thresholds(spark.read.parquet(f"{odd}/payments.parquet"))))
+    S.merchant_streams(spark, odd, slices=1, sinks=("outliers",))
