@@ -379,3 +379,31 @@ def test_thresholds_are_found_while_the_first_slice_is_written(spark, odd, monke
     monkeypatch.setattr(M, "amount_thresholds", found_after)
     monkeypatch.setattr(MS, "run_signals", lambda spark, payments, limits, *_: same(limits, thresholds(spark.read.parquet(f"{odd}/payments.parquet"))))
     S.merchant_streams(spark, odd, slices=1, sinks=("outliers",))
+
+
+def test_late_check_looks_at_each_payment_once(spark, monkeypatch):
+    """Made-up payments, one with a place, when the watermark is a minute past the first time of each."""
+    given = spark.sql("""SELECT id AS event_id, 'u' AS user_id, 'm' AS merchant_id, TIMESTAMP_NTZ'2026-03-02 12:00:00' AS event_ts,
+                         TIMESTAMP_NTZ'2026-03-02 12:05:00' AS ingested_at, lat, 1D AS lon FROM VALUES ('a', 1D), ('b', NULL) AS t (id, lat)""")
+    looked_at = []
+
+    def a_minute_late(rows, due_ms, columns):
+        looked_at.append(rows.count())
+        return rows.select(*[c.alias(n) for n, c in columns.items()], F.lit(60_000).alias("lateness_ms"))
+
+    monkeypatch.setattr(MS, "late_rows", a_minute_late)
+    late = MS._late(given, ("windows", "travel")).select("event_id", "kind", "lateness_ms")
+    assert rows(late) == [("a", "late", 0), ("a", "travel_late", 60_000), ("b", "late", 60_000)]
+    assert looked_at == [2]
+
+
+def test_payments_without_a_place_advance_the_watermark_of_travel(spark, tmp_path):
+    """Made-up payments; the last one comes after one without a place has passed its time."""
+    from paystream.sources.landing import LANDING_SCHEMA
+
+    source, folders = str(tmp_path / "payments"), MS.MerchantStreamFolders(str(tmp_path / "streams"))
+    for slice_ in ("('a', 0, 1D), ('b', 10, NULL)", "('c', 1, 1D)"):
+        given = spark.sql(f"SELECT id AS event_id, 'u' AS user_id, TIMESTAMP_NTZ'2026-03-02 12:00:00' + make_dt_interval(0, 0, at) AS event_ts, lat, lat AS lon FROM VALUES {slice_} AS t (id, at, lat)")
+        given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDING_SCHEMA]).write.mode("append").parquet(source)
+        MS.run_signals(spark, MS.landing_stream(spark, source), None, folders, ("travel_late",))
+    assert rows(MS.read_sink(spark, folders, "travel_late").select("event_id", "lateness_ms")) == [("c", 530_000)]
