merchant_alert_backfill: shuffle most users' payments once for impossible travel

Symptom: merchant_alert_backfill shuffled 717 MB for 0.06 GB of payments and stored alerts.
Evidence: 456 MB of it came from pairing each payment with the user's previous one. Every payment was sorted by user and minute, read and sorted that way again, and then sorted by user, as most users pay at most once a minute.
Fix: Only users with more than 10,000 located payments are sorted by minute first. All others are sorted by user in one step. The busy users are counted beforehand, and their list is cut to 10,000, so it can be broadcast at any size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1240 -> 1158 s, shuffle 7.21 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.27 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 370 -> 263 MB; at 6 GB of input CPU 5535 -> 4679 s, shuffle 43.61 -> 24.30 GB, spill 1.01 -> 0.90 GB, read 13.14 -> 14.37 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 1009 -> 885 MB; with hot keys, at 1 GB of input CPU 1288 -> 1115 s, shuffle 6.65 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.21 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -255,20 +255,32 @@ GEO_COLUMNS = [
 
 _POINT = ["event_ts", "event_id", "merchant_id", "city", "lat", "lon"]
 
+# A user with more located payments than this is busy.
+BUSY_USER_ROWS = 10_000
+MOST_BUSY_USERS = 10_000
+
+
+def _busy_users(located: DataFrame) -> DataFrame:
+    """Users with so many payments that one task should not sort them all. The
+    list has at most ``MOST_BUSY_USERS`` rows, so it can be broadcast at any size."""
+    counts = located.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > F.lit(BUSY_USER_ROWS))
+    return counts.orderBy(F.desc("_rows"), "user_id").limit(MOST_BUSY_USERS).select(F.col("user_id").alias("_busy_user"), F.lit(True).alias("_busy"))
+
 
 def consecutive_hops(payments: DataFrame, bucket: str = "minute", carry: tuple[str, ...] = ()) -> DataFrame:
     """Pair each located payment with the same user's previous one, in
     (event_ts, event_id) order. ``carry`` names further columns of the later
     payment to keep.
 
-    Rows are sorted within (user, time bucket), so a user with a very large
-    share of all rows is spread over many tasks. Inside a bucket the previous
-    row comes from ``lag``. A bucket's first row follows the last row of the
+    Most users' rows are sorted in one group, where the previous row comes from
+    ``lag``. A busy user's rows are grouped by time bucket too, so that they are
+    spread over many tasks. A bucket's first row follows the last row of the
     user's previous bucket; for that, only the first and last rows of the
     buckets are put in order per user, at most two for each bucket.
     """
-    rows = payments.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "user_id", *_POINT, *carry, F.date_trunc(bucket, "event_ts").alias("_bucket"))
+    located = payments.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    rows = located.join(F.broadcast(_busy_users(located)), F.col("user_id").eqNullSafe(F.col("_busy_user")), "left").select(
+        "user_id", *_POINT, *carry, F.when(F.col("_busy"), F.date_trunc(bucket, "event_ts")).alias("_bucket"))
     inside = Window.partitionBy("user_id", "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in [*_POINT, *carry]])
     ordered = rows.select(
         "*",
@@ -276,8 +288,9 @@ def consecutive_hops(payments: DataFrame, bucket: str = "minute", carry: tuple[s
         F.lead(F.lit(1)).over(inside).isNull().alias("_last"),
         F.lag(F.struct(*_POINT)).over(inside).alias("_prev"),
     )
-    by_user = Window.partitionBy("user_id").orderBy(F.col("_bucket").asc_nulls_first(), "_rn")
-    ends = ordered.where((F.col("_rn") == 1) | F.col("_last")).withColumn("_prev", F.lag(F.struct(*_POINT)).over(by_user)).where(F.col("_rn") == 1)
+    by_user = Window.partitionBy("user_id").orderBy("_bucket", "_rn")
+    ends = ordered.where(F.col("_bucket").isNotNull() & ((F.col("_rn") == 1) | F.col("_last"))).withColumn(
+        "_prev", F.lag(F.struct(*_POINT)).over(by_user)).where(F.col("_rn") == 1)
     columns = ["user_id", *_POINT, *carry, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in _POINT]]
     return ordered.where(F.col("_rn") > 1).select(*columns).union(ends.select(*columns)).where(F.col("prev_event_ts").isNotNull())
 

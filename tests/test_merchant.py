@@ -41,3 +41,38 @@ def test_geo_velocity_is_the_same_with_any_bucket(spark, request, which, bucket)
     tables = request.getfixturevalue(which)
     hops = M.geo_velocity(read_table(spark, tables, "payments"), bucket=bucket)
     assert_same_rows(hops, P.GEO_VELOCITY_SQL, tables)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("bucket", ["second", "minute", "day"])
+def test_geo_velocity_is_the_same_for_busy_users(spark, request, monkeypatch, which, bucket):
+    from paystream.operators import merchant as M
+    from paystream.plans.tables import read_table
+
+    monkeypatch.setattr(M, "BUSY_USER_ROWS", 3)
+    tables = request.getfixturevalue(which)
+    assert_same_rows(M.geo_velocity(read_table(spark, tables, "payments"), bucket=bucket), P.GEO_VELOCITY_SQL, tables)
+
+
+def test_hops_of_busy_users_with_missing_and_repeated_values(spark, monkeypatch):
+    from paystream.operators import merchant as M
+
+    # made-up payments: a user without an id, a time that is missing, a row that comes twice
+    rows = [(user, f"e{k}", None if k == 3 else f"2026-03-02 10:0{k // 3}:{k:02d}", "M", None, 10.0 * k, 20.0)
+            for user in ("a", "b", None) for k in (0, 1, 1, 2, 3, 5, 8)]
+    rows += [("b", "once more", "2026-03-03 00:00:00", "M", "Rome", 1.0, 2.0), ("c", "alone", "2026-03-02 10:00:00", "M", "Rome", 1.0, 2.0)]
+    payments = spark.createDataFrame(rows, "user_id string, event_id string, event_ts string, merchant_id string, city string, lat double, lon double")
+    payments = payments.withColumn("event_ts", payments.event_ts.cast("timestamp_ntz"))
+    quiet = sorted(map(str, M.consecutive_hops(payments).collect()))
+    # six payments with a time for each of three users, without the first, as it follows one without a time; and one more
+    assert len(quiet) == 3 * 5 + 1
+    for busy in (0, 7):
+        monkeypatch.setattr(M, "BUSY_USER_ROWS", busy)
+        assert sorted(map(str, M.consecutive_hops(payments).collect())) == quiet
+
+
+def test_travel_shuffles_payments_once_without_busy_users(spark, sf01):
+    hops = P.impossible_travel(spark, sf01)
+    hops.collect()
+    plan = hops._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
