explanation_budget: drop the busiest merchants' usual payments before the shuffle

Symptom: explanation_budget shuffled 431 MB for 0.06 GB of payments and stored alerts.
Evidence: Every payment was moved to its merchant's threshold, though only one in a hundred lies above it. To find the threshold, every amount was moved to the few ranges that can hold it.
Fix: The thresholds and ranges of the 10,000 groups with the most payments are broadcast, and rows that cannot matter are dropped where they are read. Ranges and thresholds are written once, as two steps read them. Streams compare payments as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1226 -> 1057 s, shuffle 7.14 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.88 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 370 -> 298 MB; at 6 GB of input CPU 5498 -> 4184 s, shuffle 42.82 -> 23.51 GB, spill 1.01 -> 0.90 GB, read 10.68 -> 11.91 GB, longest task 69 -> 35 s, peak JVM execution memory of a task 1009 -> 885 MB; with hot keys, at 1 GB of input CPU 1232 -> 1040 s, shuffle 6.53 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.82 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 344 -> 286 MB.

@@ -129,6 +129,10 @@ def decline_signals(windows: DataFrame, min_rate: float = 0.25, min_events: int
 
 # --- percentile thresholds and outliers --------------------------------------
 
+# As many groups of payments, those with the most rows, are compared without a shuffle.
+BUSIEST_GROUPS = 10_000
+
+
 def _amount_range(amount: Column) -> Column:
     """The amount with all but its first three digits cut off: at most a few
     thousand ranges, in the order of the amounts."""
@@ -137,6 +141,11 @@ def _amount_range(amount: Column) -> Column:
     return (cents - cents % unit).alias("_range")
 
 
+def _busiest(groups: DataFrame, keys: list[str], rows: str) -> DataFrame:
+    """The groups with the most rows, few enough to be broadcast at any size."""
+    return F.broadcast(groups.orderBy(F.desc(rows), *keys).limit(BUSIEST_GROUPS))
+
+
 def _exact_quantile(hist: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """Exact, linearly interpolated percentile per group from a histogram of
     (keys..., amount, c) rows.
@@ -144,7 +153,8 @@ def _exact_quantile(hist: DataFrame, keys: list[str], percent: int) -> DataFrame
     The position ``percent/100 * (n-1)`` is kept as an integer numerator so
     the interpolation is exact in decimals. The two amounts around it are found
     by counting ranges of amounts first and then sorting only the ranges that
-    hold them, so no task sorts all amounts of a group.
+    hold them, so no task sorts all amounts of a group. The busiest groups' other
+    amounts are left out where they are read.
     """
     hist = hist.withColumn("_range", _amount_range(F.col("amount")))
     by_range = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -154,16 +164,26 @@ def _exact_quantile(hist: DataFrame, keys: list[str], percent: int) -> DataFrame
     def holds(k: Column, count: str) -> Column:
         return (F.col("_cum") - F.col(count) <= k) & (k < F.col("_cum"))
 
-    ranges = (
+    # both positions are in one range or in two that follow each other
+    spans = stored(
         hist.groupBy(*keys, "_range").agg(F.sum("c").alias("_c"))
         .select("*", F.sum("_c").over(by_range).alias("_cum"), F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"))
         .where(holds(lo, "_c") | holds(hi, "_c"))
-        .select(*keys, "_range", "_n", (F.col("_cum") - F.col("_c")).alias("_before"))
+        .groupBy(*keys)
+        .agg(
+            F.first("_n").alias("_n"),
+            F.min("_range").alias("_from"),
+            F.max("_range").alias("_to"),
+            F.min_by(F.col("_cum") - F.col("_c"), "_range").alias("_before"),
+        ),
+        "ranges",
     )
-    in_range = Window.partitionBy(*keys, "_range").orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = F.col("_range").between(F.col("_from"), F.col("_to"))
+    likely = hist.join(_busiest(spans, keys, "_n"), keys, "left").where(F.coalesce(inside, F.lit(True))).select(*hist.columns)
+    by_amount = Window.partitionBy(*keys).orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picked = (
-        hist.join(ranges, [*keys, "_range"])
-        .withColumn("_cum", F.col("_before") + F.sum("c").over(in_range))
+        likely.join(spans, keys).where(inside)
+        .withColumn("_cum", F.col("_before") + F.sum("c").over(by_amount))
         .groupBy(*keys)
         .agg(
             F.first("_n").alias("rows"),
@@ -229,11 +249,17 @@ def percentile_outliers(payments: DataFrame, thresholds: DataFrame, carry: tuple
 
     The thresholds table has one row per pair; Spark broadcasts it only
     when its measured size is under the broadcast limit and shuffles both
-    sides otherwise.
+    sides otherwise. Before that, the usual payments of the busiest pairs are left
+    out where they are read. A stream's batches are small enough without that step.
     """
+    keys = ["merchant_id", "currency"]
+    rows = payments.select("event_id", "event_ts", "user_id", "merchant_id", "currency", "amount", *carry)
+    if not payments.isStreaming:
+        thresholds = stored(thresholds.select(*keys, "rows", "threshold"), "thresholds")
+        known = _busiest(thresholds, keys, "rows").select(*keys, F.col("threshold").alias("_known"))
+        rows = rows.join(known, keys, "left").where(F.coalesce(F.col("amount") > F.col("_known"), F.lit(True)))
     return (
-        payments.select("event_id", "event_ts", "user_id", "merchant_id", "currency", "amount", *carry)
-        .join(thresholds.select("merchant_id", "currency", "threshold"), ["merchant_id", "currency"], "inner")
+        rows.join(thresholds.select(*keys, "threshold"), keys, "inner")
         .where(F.col("amount") > F.col("threshold"))
         .select("event_id", "event_ts", "user_id", "merchant_id", "currency", "amount", "threshold", *carry)
     )

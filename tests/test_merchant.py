@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from paystream.plans import merchant as P
 from tests.conftest import assert_same_rows
@@ -76,3 +77,57 @@ def test_travel_shuffles_payments_once_without_busy_users(spark, sf01):
     hops.collect()
     plan = hops._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("busiest", [0, 3])
+def test_thresholds_are_the_same_however_many_groups_are_busy(spark, request, monkeypatch, which, busiest):
+    from paystream.operators import merchant as M
+
+    monkeypatch.setattr(M, "BUSIEST_GROUPS", busiest)
+    tables = request.getfixturevalue(which)
+    assert_same_rows(P.merchant_amount_thresholds(spark, tables), P.AMOUNT_THRESHOLDS_SQL, tables)
+
+
+def test_thresholds_with_missing_and_repeated_amounts(spark):
+    from paystream.operators import merchant as M
+
+    # made-up amounts: the position of the percentile is among missing ones, between them and others, and above them
+    rows = [("none", "EUR", None)] * 30 + [("most", "EUR", None)] * 29 + [("most", "EUR", 5.0)] + [("few", "EUR", None)] + [("few", "EUR", 7.5)] * 29
+    rows += [("none", None, 1.0), (None, "EUR", 1.0), ("below zero", "USD", -12.34), ("below zero", "USD", -1000.0)]
+    history = spark.createDataFrame(rows, "merchant_id string, currency string, amount double").withColumn("amount", F.col("amount").cast("decimal(12,2)"))
+    found = {tuple(r) for r in M.amount_thresholds(history).collect()}
+    assert found == {("most", "EUR", 30, None, "merchant"), ("few", "EUR", 30, 7.5, "merchant"), ("below zero", "USD", 2, -22.2166, "currency")}
+
+
+def test_only_likely_amounts_of_busy_groups_are_shuffled(spark, sf01):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = P.merchant_amount_thresholds(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [merchant_id" in plan
+
+
+@pytest.mark.parametrize("busiest", [0, 1, 10])
+def test_outliers_are_the_same_however_many_groups_are_busy(spark, monkeypatch, busiest):
+    from paystream.operators import merchant as M
+
+    monkeypatch.setattr(M, "BUSIEST_GROUPS", busiest)
+    # made-up payments: one comes twice, one has no amount, others have no merchant, no currency or no threshold
+    rows = [("e1", "a", "EUR", 5.0), ("e2", "a", "EUR", 5.01), ("e2", "a", "EUR", 5.01), ("e3", "a", "EUR", None), ("e4", None, "EUR", 9.0),
+            ("e5", "a", None, 9.0), ("e6", "b", "EUR", 2.0), ("e7", "b", "EUR", 1.0), ("e8", "c", "EUR", 9.0), ("e9", "d", "EUR", 9.0)]
+    payments = spark.createDataFrame(rows, "event_id string, merchant_id string, currency string, amount double").select(
+        "*", F.lit(None).cast("timestamp_ntz").alias("event_ts"), F.lit("u").alias("user_id"))
+    limits = spark.createDataFrame([("a", "EUR", 30, 5.0), ("b", "EUR", 20, 1.5), ("c", "EUR", 40, None), (None, "EUR", 50, 1.0), ("a", None, 60, 1.0)],
+                                   "merchant_id string, currency string, rows bigint, threshold double")
+    assert sorted(r.event_id for r in M.percentile_outliers(payments, limits).collect()) == ["e2", "e2", "e6"]
+
+
+def test_usual_payments_of_busy_groups_are_not_shuffled(spark, sf01):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = P.merchant_amount_outliers(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("SortMergeJoin [merchant_id") < plan.index("BroadcastHashJoin [merchant_id") < plan.index("payments.parquet")
